@@ -12,12 +12,29 @@ partitions into partial loss and gradient sums. The package is laid out as:
 - ``proxfit.jobs``: ready-made jobs over a folder of the standard tables.
 """
 
+import sys
+
 from proxfit.functions.losses import Hinge, Huber, LeastSquares, Logistic, MarginLoss, Multinomial
 from proxfit.functions.penalties import L1, L2, Box, L2Explicit, NoPenalty, NonNegative, Penalty
 from proxfit.operators.passes import Pass
 from proxfit.plans.solver import FitResult, SolverState, fit
 
+
+
+def ship_to_executors() -> None:
+    """Send this package's code to executors with each task instead of importing it there.
+
+    Use it when the package is installed only where the Spark driver runs: the functions that
+    passes run on executors are then pickled by value. Where the package is installed on every
+    executor (the usual cluster set-up), this is not needed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 __all__ = [
+    "ship_to_executors",
     "Box",
     "FitResult",
     "Hinge",

@@ -32,8 +32,11 @@ def read_sparse_examples(spark: SparkSession, path: str) -> DataFrame:
     return check_schema(spark.read.parquet(path), SPARSE_SCHEMA, "sparse_examples")
 
 
-def sparse_rejection_reason() -> Column:
-    """The first rule a sparse row breaks, or null when the row is usable."""
+def sparse_rejection_reason(check_label: bool = True) -> Column:
+    """The first rule a sparse row breaks, or null when the row is usable.
+
+    With ``check_label`` false only the vector is checked, as for scoring unlabelled rows.
+    """
     idx, vals, dim, label = F.col("indices"), F.col("vals"), F.col("dim"), F.col("label")
     out_of_range = F.exists(idx, lambda i: i.isNull() | (i < 0) | (i >= dim))
     ascending = F.array_sort(F.array_distinct(idx)) == idx
@@ -41,22 +44,26 @@ def sparse_rejection_reason() -> Column:
         vals,
         lambda v: v.isNull() | F.isnan(v) | (v == F.lit(float("inf"))) | (v == F.lit(float("-inf"))),
     )
+    checks = []
+    if check_label:
+        checks += [(label.isNull(), "label_null"), (~((label == 0.0) | (label == 1.0)), "label_invalid")]
+    checks += [(dim.isNull() | (dim < 0), "bad_dim"), (F.size(idx) != F.size(vals), "length_mismatch")]
+    reason = None
+    for cond, name in checks:
+        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     return (
-        F.when(label.isNull(), F.lit("label_null"))
-        .when(~((label == 0.0) | (label == 1.0)), F.lit("label_invalid"))
-        .when(dim.isNull() | (dim < 0), F.lit("bad_dim"))
-        .when(F.size(idx) != F.size(vals), F.lit("length_mismatch"))
+        reason
         .when(out_of_range, F.lit("index_out_of_range"))
         .when(~ascending, F.lit("not_ascending"))
         .when(nonfinite, F.lit("nonfinite_value"))
     )
 
 
-def sparse_rows(sparse_examples: DataFrame) -> DataFrame:
+def sparse_rows(sparse_examples: DataFrame, check_label: bool = True) -> DataFrame:
     """Lazy clean sparse rows ``(example_id, label, size, indices, vals)`` with the intercept at 0."""
     return (
         sparse_examples.dropDuplicates(["example_id"])
-        .where(sparse_rejection_reason().isNull())
+        .where(sparse_rejection_reason(check_label).isNull())
         .select(
             "example_id",
             "label",
