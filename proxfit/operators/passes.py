@@ -36,32 +36,29 @@ COLLECT_BUDGET_BYTES = 64 << 20
 
 _PARTIAL_SCHEMA = T.StructType(
     [
-        T.StructField("loss", T.DoubleType()),
+        T.StructField("loss", T.ArrayType(T.DoubleType())),
         T.StructField("n", T.LongType()),
         T.StructField("grad", T.ArrayType(T.DoubleType())),
     ]
 )
-_ENTRY_SCHEMA = T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("value", T.DoubleType())])
-_LOSS_KEY, _COUNT_KEY = -1, -2
+_ENTRY_SCHEMA = T.StructType([T.StructField("idx", T.LongType()), T.StructField("value", T.DoubleType())])
 
 
 class _Weights:
-    """Weights as seen by a task: inline for small vectors, a broadcast handle for wide ones."""
+    """Weight vectors as seen by a task: inline when small, a broadcast handle when wide."""
 
-    def __init__(self, sc, w: np.ndarray):
-        self._inline = w if len(w) <= CLOSURE_WEIGHTS_MAX else None
-        self._bc = None if self._inline is not None else sc.broadcast(w)
+    def __init__(self, sc, ws: list[np.ndarray]):
+        small = sum(len(w) for w in ws) <= CLOSURE_WEIGHTS_MAX
+        self._inline = ws if small else None
+        self._bc = None if small else sc.broadcast(ws)
 
-    def value(self) -> np.ndarray:
+    def value(self) -> list[np.ndarray]:
         return self._inline if self._inline is not None else self._bc.value
 
     def release(self) -> None:
         if self._bc is not None:
             self._bc.destroy()
 
-    def __getstate__(self):
-        return {"_inline": self._inline, "_bc": self._bc}
-
 
 def dense_block(col: pa.Array, width: int) -> np.ndarray:
     """An Arrow list column whose rows all hold ``width`` doubles, as an n×width matrix."""
@@ -81,65 +78,82 @@ def sparse_block(idx_col: pa.Array, val_col: pa.Array):
 
 
 def _fold_dense(loss: Loss, width: int):
-    def fold(batches, w):
-        total, n, grad = 0.0, 0, np.zeros_like(w)
+    """Fold a partition's batches into loss and gradient sums at each of several weight vectors."""
+
+    def fold(batches, ws):
+        totals, n, grads = [0.0] * len(ws), 0, [np.zeros_like(w) for w in ws]
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             b = rb.column(0).to_numpy(zero_copy_only=False)
             A = dense_block(rb.column(1), width)
-            part_loss, part_grad = loss.batch(A, b, w)
-            total += part_loss
-            grad += part_grad
+            for i, w in enumerate(ws):
+                part_loss, part_grad = loss.batch(A, b, w)
+                totals[i] += part_loss
+                grads[i] += part_grad
             n += rb.num_rows
-        return total, n, grad
+        return totals, n, grads
 
     return fold
 
 
 def _fold_sparse(loss: Loss):
-    def fold(batches, w):
-        total, n, grad = 0.0, 0, np.zeros_like(w)
-        size = len(w)
+    """As :func:`_fold_dense` for sparse rows: gather weights by index, scatter-add the gradient."""
+
+    def fold(batches, ws):
+        totals, n, grads = [0.0] * len(ws), 0, [np.zeros_like(w) for w in ws]
+        size = len(ws[0])
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             b = rb.column(0).to_numpy(zero_copy_only=False)
             rows, idx, vals = sparse_block(rb.column(1), rb.column(2))
-            m = np.bincount(rows, weights=vals * w[idx], minlength=rb.num_rows)
-            row_loss, slope = loss.pointwise(m, b)
-            total += float(row_loss.sum())
-            grad += np.bincount(idx, weights=vals * slope[rows], minlength=size)
+            for i, w in enumerate(ws):
+                m = np.bincount(rows, weights=vals * w[idx], minlength=rb.num_rows)
+                row_loss, slope = loss.pointwise(m, b)
+                totals[i] += float(row_loss.sum())
+                grads[i] += np.bincount(idx, weights=vals * slope[rows], minlength=size)
             n += rb.num_rows
-        return total, n, grad
+        return totals, n, grads
 
     return fold
 
 
 def _partials(fold, weights: _Weights):
+    """One row per partition: the loss sums, the row count and the gradient sums laid end to end."""
+
     def run(batches):
-        total, n, grad = fold(batches, weights.value())
+        totals, n, grads = fold(batches, weights.value())
+        flat = np.concatenate(grads)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([total], pa.float64()),
+                pa.ListArray.from_arrays(pa.array([0, len(totals)], pa.int32()), pa.array(totals, pa.float64())),
                 pa.array([n], pa.int64()),
-                pa.ListArray.from_arrays(pa.array([0, len(grad)], pa.int32()), pa.array(grad, pa.float64())),
+                pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), pa.array(flat, pa.float64())),
             ],
-            schema=pa.schema([("loss", pa.float64()), ("n", pa.int64()), ("grad", pa.list_(pa.float64()))]),
+            schema=pa.schema([("loss", pa.list_(pa.float64())), ("n", pa.int64()), ("grad", pa.list_(pa.float64()))]),
         )
 
     return run
 
 
 def _entries(fold, weights: _Weights):
+    """A partition's partial as ``(position, value)`` pairs, non-zero gradient entries only.
+
+    Positions ``0..k·d−1`` are the gradient sums of the k points end to end; ``−1−i`` is the
+    loss sum of point i and ``−1−k`` the row count.
+    """
+
     def run(batches):
-        total, n, grad = fold(batches, weights.value())
-        nz = np.flatnonzero(grad)
-        idx = np.concatenate([[_LOSS_KEY, _COUNT_KEY], nz]).astype(np.int32)
-        val = np.concatenate([[total, float(n)], grad[nz]])
+        totals, n, grads = fold(batches, weights.value())
+        flat = np.concatenate(grads)
+        nz = np.flatnonzero(flat)
+        k = len(totals)
+        idx = np.concatenate([-1 - np.arange(k + 1), nz]).astype(np.int64)
+        val = np.concatenate([totals, [float(n)], flat[nz]])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(idx, pa.int32()), pa.array(val, pa.float64())],
-            schema=pa.schema([("idx", pa.int32()), ("value", pa.float64())]),
+            [pa.array(idx, pa.int64()), pa.array(val, pa.float64())],
+            schema=pa.schema([("idx", pa.int64()), ("value", pa.float64())]),
         )
 
     return run
@@ -149,7 +163,8 @@ class Pass:
     """Mean loss and gradient over stored training rows, one Spark job per call.
 
     ``layout`` is ``"dense"`` (columns target, features) or ``"sparse"`` (columns target,
-    indices, vals); ``width`` is the number of feature positions. ``passes`` counts the jobs run.
+    indices, vals); ``width`` is the number of feature positions. ``passes`` counts the scans
+    of the table made so far.
     """
 
     def __init__(self, rows: DataFrame, layout: str, width: int, n_rows: int | None = None):
@@ -163,14 +178,24 @@ class Pass:
         self.n_rows = n_rows
         self.passes = 0
 
-    def _merge_on_executors(self, n_weights: int) -> bool:
-        return self.n_partitions * n_weights * 8 > COLLECT_BUDGET_BYTES
+    def _merge_on_executors(self, n_values: int) -> bool:
+        return self.n_partitions * n_values * 8 > COLLECT_BUDGET_BYTES
 
     def evaluate(self, w: np.ndarray, loss: Loss) -> tuple[float, np.ndarray, int]:
         """``(mean loss, mean gradient, rows)`` at ``w``; raises on an empty table."""
-        w = np.ascontiguousarray(w, dtype=float)
-        if len(w) != loss.blocks * self.width:
-            raise ValueError(f"{len(w)} weights given; the loss needs {loss.blocks} × {self.width}")
+        return self.evaluate_many([w], loss)[0]
+
+    def evaluate_many(self, ws: list[np.ndarray], loss: Loss) -> list[tuple[float, np.ndarray, int]]:
+        """``(mean loss, mean gradient, rows)`` at each weight vector, all in one scan.
+
+        Every point gets exactly the arithmetic a single evaluation would give it, so
+        evaluating points together never changes a result.
+        """
+        ws = [np.ascontiguousarray(w, dtype=float) for w in ws]
+        size = loss.blocks * self.width
+        for w in ws:
+            if len(w) != size:
+                raise ValueError(f"{len(w)} weights given; the loss needs {loss.blocks} × {self.width}")
         if self.layout == "dense":
             fold = _fold_dense(loss, self.width)
         else:
@@ -178,12 +203,12 @@ class Pass:
                 raise ValueError("sparse rows support losses of a single margin")
             fold = _fold_sparse(loss)
         sc = self.rows.sparkSession.sparkContext
-        weights = _Weights(sc, w)
+        weights = _Weights(sc, ws)
         try:
-            if self._merge_on_executors(len(w)):
-                total, n, grad = self._tree_merge(fold, weights, len(w))
+            if self._merge_on_executors(size * len(ws)):
+                totals, n, grad = self._tree_merge(fold, weights, size, len(ws))
             else:
-                total, n, grad = self._driver_merge(fold, weights, len(w))
+                totals, n, grad = self._driver_merge(fold, weights, size, len(ws))
         finally:
             weights.release()
         self.passes += 1
@@ -191,18 +216,18 @@ class Pass:
             raise ValueError("the training table has no rows")
         if self.n_rows is None:
             self.n_rows = n
-        return total / n, grad / n, n
+        return [(totals[i] / n, grad[i * size : (i + 1) * size] / n, n) for i in range(len(ws))]
 
-    def _driver_merge(self, fold, weights, size):
+    def _driver_merge(self, fold, weights, size, k):
         parts = self.rows.mapInArrow(_partials(fold, weights), _PARTIAL_SCHEMA).collect()
-        total, n, grad = 0.0, 0, np.zeros(size)
+        totals, n, grad = np.zeros(k), 0, np.zeros(size * k)
         for p in parts:
-            total += p["loss"]
+            totals += np.asarray(p["loss"])
             n += p["n"]
             grad += np.asarray(p["grad"])
-        return total, n, grad
+        return totals.tolist(), n, grad
 
-    def _tree_merge(self, fold, weights, size):
+    def _tree_merge(self, fold, weights, size, k):
         summed = (
             self.rows.mapInArrow(_entries(fold, weights), _ENTRY_SCHEMA)
             .groupBy("idx")
@@ -211,12 +236,12 @@ class Pass:
         )
         idx = summed.column("idx").to_numpy()
         val = summed.column("value").to_numpy()
-        grad = np.zeros(size)
+        grad = np.zeros(size * k)
         pos = idx >= 0
         grad[idx[pos]] = val[pos]
-        total = float(val[idx == _LOSS_KEY].sum())
-        n = int(round(val[idx == _COUNT_KEY].sum()))
-        return total, n, grad
+        totals = [float(val[idx == -1 - i].sum()) for i in range(k)]
+        n = int(round(val[idx == -1 - k].sum()))
+        return totals, n, grad
 
 
 def loss_gradient_columns(rows: DataFrame, w: np.ndarray, loss: Loss) -> DataFrame:

@@ -279,3 +279,103 @@ def write_snapshot(snapshot: DataFrame, root: str, cutoff: str) -> str:
     path = f"{root.rstrip('/')}/{name}"
     snapshot.write.mode("errorifexists").parquet(path)
     return path
+
+
+# Reference SQL (DuckDB dialect) over a view named ``examples``; tests compare the jobs above with it.
+
+# One copy per example_id, shared by the statements below.
+_DISTINCT_EXAMPLES_SQL = """
+SELECT * FROM examples
+QUALIFY row_number() OVER (PARTITION BY example_id ORDER BY ingested_at) = 1
+"""
+
+# Feature-list problems of one row, as SQL conditions over its ``features`` list.
+_FEATURE_CONDITIONS_SQL = {
+    "null_features": "features IS NULL",
+    "wrong_length": "features IS NOT NULL AND len(features) <> 8",
+    "null_element": "list_count(features) < len(features)",
+    "nan_value": "len(list_filter(features, lambda x: isnan(x))) > 0",
+    "infinite_value": "len(list_filter(features, lambda x: isinf(x))) > 0",
+}
+
+# Rows that cannot be used, counted per problem (validate_examples).
+VALIDATE_EXAMPLES_SQL = f"""
+WITH d AS ({_DISTINCT_EXAMPLES_SQL}),
+counts AS (
+  SELECT
+    (SELECT count(*) - count(DISTINCT example_id) FROM examples) AS repeated_copy,
+    count(*) FILTER (WHERE {_FEATURE_CONDITIONS_SQL['null_features']}) AS null_features,
+    count(*) FILTER (WHERE {_FEATURE_CONDITIONS_SQL['wrong_length']}) AS wrong_length,
+    count(*) FILTER (WHERE {_FEATURE_CONDITIONS_SQL['null_element']}) AS null_element,
+    count(*) FILTER (WHERE {_FEATURE_CONDITIONS_SQL['nan_value']}) AS nan_value,
+    count(*) FILTER (WHERE {_FEATURE_CONDITIONS_SQL['infinite_value']}) AS infinite_value,
+    count(*) FILTER (WHERE label IS NULL) AS label_null,
+    count(*) FILTER (WHERE label IS NOT NULL AND NOT (label = 0.0 OR label = 1.0)) AS label_out_of_range,
+    count(*) FILTER (WHERE amount IS NULL) AS amount_null,
+    count(*) FILTER (WHERE isnan(amount)) AS amount_nan,
+    count(*) FILTER (WHERE grade IS NULL) AS grade_null,
+    count(*) FILTER (WHERE grade IS NOT NULL AND grade NOT IN (0, 1, 2)) AS grade_out_of_range
+  FROM d
+)
+UNPIVOT counts ON COLUMNS(*) INTO NAME reason VALUE n_rows
+"""
+
+
+def _target_invalid_sql(target: str) -> str:
+    return {
+        "label": "NOT (label = 0.0 OR label = 1.0)",
+        "amount": "isnan(amount)",
+        "grade": "grade NOT IN (0, 1, 2)",
+    }[target]
+
+
+def quarantine_examples_sql(target: str = "label") -> str:
+    """Reference SQL for :func:`quarantine_examples`: ``(example_id, reason)``."""
+    c = _FEATURE_CONDITIONS_SQL
+    return f"""
+WITH d AS ({_DISTINCT_EXAMPLES_SQL})
+SELECT example_id, reason FROM (
+  SELECT example_id, CASE
+    WHEN {c['null_features']} THEN 'null_features'
+    WHEN {c['wrong_length']} THEN 'wrong_length'
+    WHEN {c['null_element']} THEN 'null_element'
+    WHEN {c['nan_value']} THEN 'nan_value'
+    WHEN {c['infinite_value']} THEN 'infinite_value'
+    WHEN {target} IS NULL THEN 'target_null'
+    WHEN {_target_invalid_sql(target)} THEN 'target_invalid'
+  END AS reason
+  FROM d
+) WHERE reason IS NOT NULL
+"""
+
+
+def training_table_sql(target: str = "label") -> str:
+    """Reference SQL for :func:`training_table`: ``(example_id, target, features)``."""
+    return f"""
+WITH q AS ({quarantine_examples_sql(target)}),
+d AS ({_DISTINCT_EXAMPLES_SQL})
+SELECT example_id, CAST({target} AS DOUBLE) AS target, list_concat([1.0::DOUBLE], features) AS features
+FROM d ANTI JOIN q USING (example_id)
+"""
+
+
+# Reference SQL for the default quarantine and training table (target label).
+QUARANTINE_EXAMPLES_SQL = quarantine_examples_sql("label")
+TRAINING_TABLE_SQL = training_table_sql("label")
+
+# Distinct examples with 8 finite, non-null feature values, 1.0 prepended (with_intercept).
+WITH_INTERCEPT_SQL = f"""
+WITH d AS ({_DISTINCT_EXAMPLES_SQL})
+SELECT example_id, list_concat([1.0::DOUBLE], features) AS features
+FROM d
+WHERE features IS NOT NULL AND len(features) = 8 AND list_count(features) = 8
+  AND len(list_filter(features, lambda x: isnan(x) OR isinf(x))) = 0
+"""
+
+# Training rows for label ingested at or before 2026-05-01 00:00:00 UTC (training_snapshot).
+TRAINING_SNAPSHOT_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL})
+SELECT t.example_id, t.target, t.features, e.ingested_at
+FROM t JOIN ({_DISTINCT_EXAMPLES_SQL}) e USING (example_id)
+WHERE e.ingested_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+"""

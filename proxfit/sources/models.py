@@ -177,3 +177,37 @@ def read_model(spark: SparkSession, path: str, model_id: str) -> DataFrame:
     return table.where(F.col("trained_at") == F.lit(newest)).select(
         "model_id", "n_features", "class_idx", "feature_idx", "weight", "trained_at"
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``start_weights``.
+
+# Counted weights: per (model_id, class_idx, feature_idx), the row with the latest trained_at.
+_COUNTED_WEIGHTS_SQL = """
+SELECT * FROM start_weights
+QUALIFY row_number() OVER (
+  PARTITION BY model_id, class_idx, feature_idx ORDER BY trained_at DESC, weight DESC NULLS FIRST) = 1
+"""
+
+# Complete weight vectors of the valid stored models (load_start_weights).
+LOAD_START_WEIGHTS_SQL = f"""
+WITH c AS ({_COUNTED_WEIGHTS_SQL}),
+sizes AS (
+  SELECT model_id, min(n_features) AS n_features, count(DISTINCT n_features) AS n_sizes
+  FROM start_weights GROUP BY model_id
+),
+valid AS (
+  SELECT s.model_id, s.n_features FROM sizes s JOIN c USING (model_id)
+  GROUP BY s.model_id, s.n_features, s.n_sizes
+  HAVING s.n_sizes = 1
+     AND count(*) FILTER (WHERE c.weight IS NULL OR isnan(c.weight) OR isinf(c.weight)) = 0
+     AND count(*) FILTER (WHERE c.feature_idx < 0 OR c.feature_idx >= c.n_features) = 0
+     AND count(*) FILTER (WHERE c.class_idx < 0) = 0
+),
+classes AS (SELECT DISTINCT model_id, class_idx FROM c JOIN valid USING (model_id)),
+positions AS (
+  SELECT cl.model_id, cl.class_idx, CAST(p.feature_idx AS INTEGER) AS feature_idx
+  FROM classes cl JOIN valid v USING (model_id), range(v.n_features) p(feature_idx)
+)
+SELECT p.model_id, p.class_idx, p.feature_idx, coalesce(c.weight, 0.0) AS weight
+FROM positions p LEFT JOIN c USING (model_id, class_idx, feature_idx)
+"""

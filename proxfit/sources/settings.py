@@ -199,3 +199,51 @@ def load_feature_catalog(catalog: DataFrame) -> FeatureCatalog:
             upper[j] = r["upper_bound"]
         penalized[j] = bool(r["penalized"])
     return FeatureCatalog(lower, upper, penalized)
+
+
+# Reference SQL (DuckDB dialect) over views ``fit_settings`` and ``start_weights``:
+# every setting with the rules it breaks, in rule order (validate_settings).
+VALIDATE_SETTINGS_SQL = """
+WITH c AS (
+  SELECT * FROM start_weights
+  QUALIFY row_number() OVER (
+    PARTITION BY model_id, class_idx, feature_idx ORDER BY trained_at DESC, weight DESC NULLS FIRST) = 1
+),
+sizes AS (
+  SELECT model_id, min(n_features) AS n_features, count(DISTINCT n_features) AS n_sizes
+  FROM start_weights GROUP BY model_id
+),
+usable AS (
+  SELECT s.model_id, list_sort(list_distinct(list(c.class_idx))) AS classes
+  FROM sizes s JOIN c USING (model_id)
+  GROUP BY s.model_id, s.n_features, s.n_sizes
+  HAVING s.n_sizes = 1 AND s.n_features = 9
+     AND count(*) FILTER (WHERE c.weight IS NULL OR isnan(c.weight) OR isinf(c.weight)) = 0
+     AND count(*) FILTER (WHERE c.feature_idx < 0 OR c.feature_idx >= c.n_features) = 0
+     AND count(*) FILTER (WHERE c.class_idx < 0) = 0
+),
+checked AS (
+  SELECT f.setting_id, list_filter([
+    CASE WHEN f.target NOT IN ('label', 'amount', 'grade') THEN 'target' END,
+    CASE WHEN f.loss NOT IN ('logistic', 'least_squares', 'hinge', 'multinomial', 'huber') THEN 'loss' END,
+    CASE WHEN f.penalty NOT IN ('none', 'l2', 'l2_explicit', 'l1', 'box') THEN 'penalty' END,
+    CASE WHEN f.target IN ('label', 'amount', 'grade')
+          AND f.loss IN ('logistic', 'least_squares', 'hinge', 'multinomial', 'huber')
+          AND NOT ((f.target = 'label' AND f.loss IN ('logistic', 'hinge'))
+                OR (f.target = 'amount' AND f.loss IN ('least_squares', 'huber'))
+                OR (f.target = 'grade' AND f.loss = 'multinomial')) THEN 'target_loss' END,
+    CASE WHEN f.reg < 0 OR isnan(f.reg) OR isinf(f.reg) THEN 'reg' END,
+    CASE WHEN f.tol < 0 OR isnan(f.tol) THEN 'tol' END,
+    CASE WHEN f.max_iter < 0 THEN 'max_iter' END,
+    CASE WHEN NOT (f.lipschitz_init > 0) OR isnan(f.lipschitz_init) THEN 'lipschitz_init' END,
+    CASE WHEN f.lipschitz_max IS NOT NULL AND (NOT (f.lipschitz_max > 0) OR isnan(f.lipschitz_max))
+         THEN 'lipschitz_max' END,
+    CASE WHEN NOT (f.backtrack > 0) OR isnan(f.backtrack) THEN 'backtrack' END,
+    CASE WHEN NOT (f.lipschitz_decay > 0) OR isnan(f.lipschitz_decay) THEN 'lipschitz_decay' END,
+    CASE WHEN f.start_model IS NOT NULL AND (u.classes IS NULL OR u.classes <>
+           (CASE WHEN f.loss = 'multinomial' THEN [1, 2] ELSE [0] END)) THEN 'start_model' END
+  ], lambda p: p IS NOT NULL) AS problems
+  FROM fit_settings f LEFT JOIN usable u ON u.model_id = f.start_model
+)
+SELECT setting_id, len(problems) = 0 AS valid, problems FROM checked
+"""

@@ -98,3 +98,24 @@ def sparse_training_table(sparse_examples: DataFrame, quarantine_path: str | Non
         }
         raise NoTrainingRows(f"no usable sparse rows; rejected per reason: {counts}")
     return stored
+
+
+# Reference SQL (DuckDB dialect) over a view named ``sparse_examples``: clean sparse rows with
+# the intercept at position 0 (sparse_training_table).
+SPARSE_TRAINING_TABLE_SQL = """
+WITH d AS (
+  SELECT * FROM sparse_examples
+  QUALIFY row_number() OVER (PARTITION BY example_id ORDER BY ingested_at) = 1
+)
+SELECT example_id, label, dim + 1 AS size,
+       list_concat([0], list_transform(indices, lambda i: i + 1)) AS indices,
+       list_concat([1.0::DOUBLE], vals) AS vals
+FROM d
+WHERE label IS NOT NULL AND (label = 0.0 OR label = 1.0)
+  AND dim >= 0
+  AND len(indices) = len(vals)
+  AND len(list_filter(indices, lambda i: i IS NULL OR i < 0 OR i >= dim)) = 0
+  AND list_sort(list_distinct(indices)) = indices
+  AND list_count(vals) = len(vals)
+  AND len(list_filter(vals, lambda v: isnan(v) OR isinf(v))) = 0
+"""
