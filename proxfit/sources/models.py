@@ -126,20 +126,23 @@ def model_vector(models: DataFrame, model_id: str, n_features: int | None = None
 
 
 def weights_frame(spark: SparkSession, weights: np.ndarray, n_classes_blocks: int = 1, first_class: int = 0) -> DataFrame:
-    """A weight vector as ``(class_idx, feature_idx, weight)`` rows, one per position."""
-    import pandas as pd
+    """A weight vector as ``(class_idx, feature_idx, weight)`` rows, one per position.
+
+    The vector is handed to Spark as one Arrow table, so even 200,001 weights cost a single
+    columnar transfer rather than a Python object per row.
+    """
+    import pyarrow as pa
 
     w = np.asarray(weights, dtype=float)
     size = len(w) // n_classes_blocks
-    pdf = pd.DataFrame(
+    table = pa.table(
         {
-            "class_idx": np.repeat(np.arange(first_class, first_class + n_classes_blocks), size).astype("int32"),
-            "feature_idx": np.tile(np.arange(size), n_classes_blocks).astype("int32"),
-            "weight": w,
+            "class_idx": pa.array(np.repeat(np.arange(first_class, first_class + n_classes_blocks), size), pa.int32()),
+            "feature_idx": pa.array(np.tile(np.arange(size), n_classes_blocks), pa.int32()),
+            "weight": pa.array(w, pa.float64()),
         }
     )
-    schema = "class_idx int, feature_idx int, weight double"
-    return spark.createDataFrame(pdf, schema=schema)
+    return spark.createDataFrame(table)
 
 
 def save_model(
