@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxfit.llm import automaton, lines, packing, tokenfile
+from proxfit.llm import automaton, lines, neighbours, packing, tokenfile, urls
 from proxfit.llm.frames import shared_dir
 
 
@@ -66,3 +66,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     done = packing.pack_documents(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), length=2048)
     return done.select("row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                        "sequence_id", "offset")
+
+
+URL_RULES = [
+    urls.Rule("allow", "com/"),
+    urls.Rule("block", "example.com/en/"),
+    urls.Rule("allow", "www.example.com/en/"),
+    urls.Rule("block", "net/es/"),
+    urls.Rule("block", "net/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the URL rules, else by its host's reputation.
+
+    A page counts as good when the label of its id says so: quality 1 and not toxic.
+    """
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.min((F.col("quality") == 1).cast("int") * (F.col("toxic") == 0).cast("int")).alias("good"))
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    pages = pages.join(labels, pages["page_id"] == labels["doc_id"], "left").drop("doc_id")
+    return urls.judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict", "share")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to each embedding whose id is divisible by 100."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
