@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxfit.llm import automaton, lines, neighbours, packing, tokenfile, urls
+from proxfit.llm import automaton, language, lines, neighbours, packing, tokenfile, urls
 from proxfit.llm.frames import shared_dir
 
 
@@ -93,3 +93,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors to each embedding whose id is divisible by 100."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, predicted by a network trained on four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    net = language.fit_languages(docs.where(~language.held_out(F.col("doc_id"))))
+    done = language.identify_languages(docs.select("doc_id", "text"), net)
+    return done.select("row.doc_id", language.held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")
