@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxfit.llm import automaton, language, lines, neighbours, packing, tokenfile, urls
+from proxfit.llm import automaton, language, lines, nearcopies, neighbours, packing, tokenfile, urls
 from proxfit.llm.frames import shared_dir
 
 
@@ -101,3 +101,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     net = language.fit_languages(docs.where(~language.held_out(F.col("doc_id"))))
     done = language.identify_languages(docs.select("doc_id", "text"), net)
     return done.select("row.doc_id", language.held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies and whether it is the one that stays."""
+    return nearcopies.near_copies(table(spark, folder, "documents"), similarity=0.8)
