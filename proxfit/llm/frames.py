@@ -70,3 +70,11 @@ def spread_join(rows: DataFrame, items: DataFrame, on: list[str], how: str = "in
     right = items.join(hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))).drop("_salts")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+
+def with_texts(source: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b, ...) of ids with ``text_a`` and ``text_b`` from ``source`` (id, text)."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = settle(source.join(asked, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
+    with_a = settle(spread_join(pairs, texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), ["a"]))
+    return spread_join(with_a, texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), ["b"])

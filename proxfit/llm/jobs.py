@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxfit.llm import automaton, language, lines, nearcopies, neighbours, packing, tokenfile, urls
+from proxfit.llm import automaton, language, lines, nearcopies, neighbours, packing, passages, tokenfile, urls
 from proxfit.llm.frames import shared_dir
 
 
@@ -106,3 +106,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies and whether it is the one that stays."""
     return nearcopies.near_copies(table(spark, folder, "documents"), similarity=0.8)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too, with its place in the text."""
+    return passages.repeated_passages(table(spark, folder, "documents"), min_words=50)

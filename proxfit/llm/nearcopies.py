@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import settle, spread_join
+from proxfit.llm.frames import settle, spread_join, with_texts
 from proxfit.llm.groups import components
 
 WORD = re.compile(r"\w+")
@@ -29,7 +29,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    """The lower-cased words of ``text``, one for each match of ``WORD`` in it."""
+    low = text.lower()
+    return WORD.findall(low) if len(low) == len(text) else [w.lower() for w in WORD.findall(text)]
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -143,15 +145,6 @@ def _pivots(waiting: DataFrame, count: int) -> DataFrame:
         F.struct(F.col(f"p{i}.id"), F.col(f"p{i}.size")) for i in range(count)])).alias("pivots"))
 
 
-def _near_pairs(source: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of ids whose texts in ``source`` (id, text) are near copies."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = settle(source.join(asked, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
-    with_a = settle(spread_join(pairs, texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), ["a"]))
-    both = spread_join(with_a, texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), ["b"])
-    return align(both, similarity).where("near").select("a", "b")
-
-
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
                 sketches: int = 24, kept: int = 3) -> DataFrame:
     """(doc_id, group_id, kept) for every document: its group of near copies and whether it is the one that stays.
@@ -185,7 +178,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
         met = settle(met.select("id", "size", "key", F.col("p.id").alias("pivot"), (
             F.least("size", "p.size") >= similarity * F.greatest("size", "p.size")).alias("alike")))
         pairs = settle(met.where("alike and id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
-        near = settle(_near_pairs(source, pairs, similarity))
+        near = settle(align(with_texts(source, pairs), similarity).where("near").select("a", "b"))
         links.append(near)
         done = met.join(near, (F.col("id") == F.col("a")) & (F.col("pivot") == F.col("b")), "left_semi").unionByName(
             met.where("id = pivot"))
