@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxfit.llm import automaton, language, lines, nearcopies, neighbours, packing, passages, tokenfile, urls
+from proxfit.llm import automaton, language, lines, nearcopies, neighbours, packing, passages, tokenfile, urls, vectorgraph
 from proxfit.llm.frames import shared_dir
 
 
@@ -111,3 +111,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that an earlier document has too, with its place in the text."""
     return passages.repeated_passages(table(spark, folder, "documents"), min_words=50)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the number of its near duplicates and the one of its group that stays."""
+    return vectorgraph.near_vectors(table(spark, folder, "embeddings"), similarity=0.9)
