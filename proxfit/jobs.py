@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxfit.functions.losses import LeastSquares, Logistic, MarginLoss, Multinomial
-from proxfit.functions.penalties import L1, L2, Box, NoPenalty, NonNegative
+from proxfit.functions.penalties import L1, L2, NonNegative, NoPenalty, Penalty
 from proxfit.ml import ProximalTrainer
 from proxfit.operators import scoring
 from proxfit.operators.passes import loss_gradient_columns
@@ -123,6 +123,8 @@ def loss_gradient(spark: SparkSession, folder: str, loss: str = "logistic", mode
 
     ``logistic`` uses the binary label, ``least_squares`` the amount.
     """
+    if loss not in ("logistic", "least_squares"):
+        raise ValueError(f"unknown loss {loss!r}; expected logistic or least_squares")
     t = Tables(spark, folder)
     target = "label" if loss == "logistic" else "amount"
     w = t.model(model_id)
@@ -214,14 +216,14 @@ def score_multiclass(spark: SparkSession, folder: str, model_id: str = "grade_pr
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Unpenalised logistic regression of the binary label."""
     run = run_dense(Tables(spark, folder), "label", Logistic(), NoPenalty(),
-                    default_options(tol=1e-10, max_iter=5000), job="fit_logistic")
+                    default_options(tol=1e-10, max_iter=5000, restart="composite"), job="fit_logistic")
     return _weights(spark, run.result.weights)
 
 
 def fit_l2(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge logistic regression, λ = 0.2, intercept penalised, run to convergence."""
     run = run_dense(Tables(spark, folder), "label", Logistic(), L2(),
-                    default_options(reg=0.2, tol=1e-10, max_iter=5000), job="fit_l2")
+                    default_options(reg=0.2, tol=1e-10, max_iter=5000, restart="composite"), job="fit_l2")
     return _weights(spark, run.result.weights)
 
 
@@ -232,20 +234,20 @@ def fit_l2_explicit(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_l1(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse logistic model with an L1 penalty (setting lasso_binary)."""
-    return _weights(spark, run_setting(Tables(spark, folder), "lasso_binary", job="fit_l1").result.weights)
+    return _weights(spark, run_setting(Tables(spark, folder), "lasso_binary", job="fit_l1", restart="composite").result.weights)
 
 
 def fit_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge linear regression of amount, λ = 0.1, intercept penalised."""
     run = run_dense(Tables(spark, folder), "amount", LeastSquares(), L2(),
-                    default_options(reg=0.1, tol=1e-12, max_iter=5000), job="fit_least_squares")
+                    default_options(reg=0.1, tol=1e-12, max_iter=5000, restart="composite"), job="fit_least_squares")
     return _weights(spark, run.result.weights)
 
 
 def fit_lasso_regression(spark: SparkSession, folder: str) -> DataFrame:
     """L1-penalised least squares of amount, λ = 0.5."""
     run = run_dense(Tables(spark, folder), "amount", LeastSquares(), L1(),
-                    default_options(reg=0.5, tol=1e-10, max_iter=5000), job="fit_lasso_regression")
+                    default_options(reg=0.5, tol=1e-10, max_iter=5000, restart="composite"), job="fit_lasso_regression")
     return _weights(spark, run.result.weights)
 
 
@@ -262,7 +264,7 @@ def fit_multinomial(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_sparse_features(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge logistic model over 200,001 weights on sparse rows, λ = 0.01."""
-    run = run_sparse(Tables(spark, folder), Logistic(), L2(), default_options(reg=0.01, tol=1e-9, max_iter=5000),
+    run = run_sparse(Tables(spark, folder), Logistic(), L2(), default_options(reg=0.01, tol=1e-9, max_iter=5000, restart="composite"),
                      job="fit_sparse_features")
     return _weights(spark, run.result.weights)
 
@@ -282,7 +284,7 @@ def fit_wide_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_sparse_lasso(spark: SparkSession, folder: str) -> DataFrame:
     """L1 logistic model on the sparse rows, λ = 0.002; only the non-zero weights are returned."""
-    run = run_sparse(Tables(spark, folder), Logistic(), L1(), default_options(reg=0.002, tol=1e-9, max_iter=5000),
+    run = run_sparse(Tables(spark, folder), Logistic(), L1(), default_options(reg=0.002, tol=1e-9, max_iter=5000, restart="composite"),
                      job="fit_sparse_lasso")
     return _weights(spark, run.result.weights).where(F.col("weight") != 0.0)
 
@@ -389,24 +391,32 @@ def fit_custom_loss(spark: SparkSession, folder: str) -> DataFrame:
     return _weights(spark, run.result.weights)
 
 
-class CatalogBounds(Box):
-    """A user's constraint: per-weight bounds from the feature catalog, by projection."""
+class CatalogBounds(Penalty):
+    """A user's constraint given by its proximity operator: each weight is moved into the catalog's bounds."""
+
+    def __init__(self, catalog):
+        self.catalog = catalog
+
+    def prox(self, v, step, reg):
+        return np.clip(v, self.catalog.lower, self.catalog.upper)
+
+    def value(self, w, reg):
+        return 0.0
 
 
 def fit_custom_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """Least squares of amount within the feature catalog's per-weight bounds (setting box_amount)."""
     t = Tables(spark, folder)
     setting = t.setting("box_amount")
-    catalog = t.catalog()
-    run = run_dense(t, setting.target, LeastSquares(), CatalogBounds(catalog.lower, catalog.upper),
-                    setting.fit_options(), job="fit_custom_penalty")
+    run = run_dense(t, setting.target, LeastSquares(), CatalogBounds(t.catalog()),
+                    setting.fit_options() | {"restart": "composite"}, job="fit_custom_penalty")
     return _weights(spark, run.result.weights)
 
 
 def fit_nonnegative(spark: SparkSession, folder: str) -> DataFrame:
     """Least squares of amount with every weight constrained to be non-negative."""
     run = run_dense(Tables(spark, folder), "amount", LeastSquares(), NonNegative(),
-                    default_options(tol=1e-10, max_iter=5000), job="fit_nonnegative")
+                    default_options(tol=1e-10, max_iter=5000, restart="composite"), job="fit_nonnegative")
     return _weights(spark, run.result.weights)
 
 
@@ -414,7 +424,7 @@ def fit_unpenalized_intercept(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge logistic regression leaving unpenalised the positions the catalog marks so."""
     t = Tables(spark, folder)
     run = run_dense(t, "label", Logistic(), L2(t.catalog().penalized),
-                    default_options(reg=0.2, tol=1e-10, max_iter=5000), job="fit_unpenalized_intercept")
+                    default_options(reg=0.2, tol=1e-10, max_iter=5000, restart="composite"), job="fit_unpenalized_intercept")
     return _weights(spark, run.result.weights)
 
 
@@ -469,7 +479,8 @@ def regularization_path(spark: SparkSession, folder: str, regs=REGULARIZATION_PA
     """L1 logistic fits over decreasing penalty strengths, each warm-started from the last."""
     rows = ex.training_table(Tables(spark, folder).examples(), "label")
     try:
-        path = sweeps.regularization_path(dense_pass(rows), Logistic(), regs, L1(), tol=1e-9, max_iter=2000)
+        path = sweeps.regularization_path(dense_pass(rows), Logistic(), regs, L1(), tol=1e-9, max_iter=2000,
+                                          restart="composite")
     finally:
         rows.unpersist()
     import pandas as pd
@@ -531,7 +542,7 @@ def save_load_model(spark: SparkSession, folder: str, model_id: str = "ridge_t2_
 def refit_new_rows(spark: SparkSession, folder: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
     """Refresh the ridge logistic model when late and new rows arrive, warm-started from a snapshot fit."""
     t = Tables(spark, folder)
-    options = default_options(reg=0.2, tol=1e-10, max_iter=5000)
+    options = default_options(reg=0.2, tol=1e-10, max_iter=5000, restart="composite")
     refreshed = refresh_model(t.examples(), "label", cutoff, Logistic(), L2(), options,
                               model_table=f"{output_root(spark)}/models", model_id="ridge_snapshot")
     return _weights(spark, refreshed.result.weights).select(

@@ -8,12 +8,10 @@ is a single Spark job over the cached rows:
 2. ``mapInArrow`` folds each partition's Arrow batches with NumPy (a matrix–vector product
    per batch for dense rows; gather and scatter-add by index for sparse rows) into one partial
    ``(loss sum, gradient sum, row count)``.
-3. Partials are merged. With few partitions or few weights each partition's partial is
-   collected (``8·d`` bytes per partition) and summed in partition order, which keeps the
-   result bit-for-bit repeatable. Past a size budget the partials are emitted as
-   ``(position, value)`` pairs holding only their non-zero entries and summed by a
-   ``groupBy`` whose map-side partial aggregation merges them on executors, so the driver
-   receives one row per weight, never one vector per partition.
+3. Partials are cut into slices of ``SLICE`` values and added up slice by slice, in the order of
+   the partitions, so that a result is repeatable to the last bit. While all partials together
+   are small the driver does that. Beyond a size budget executors do, one group per slice, and
+   the driver receives one vector, never one per partition. Both ways give the same bits.
 
 The driver only ever holds O(d) numbers: the weights, the gradient and the solver state.
 """
@@ -23,9 +21,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from proxfit.functions.losses import Loss, Multinomial, dot_column
 
@@ -34,14 +32,11 @@ CLOSURE_WEIGHTS_MAX = 1024
 # Collect per-partition gradients only while they total less than this many bytes.
 COLLECT_BUDGET_BYTES = 64 << 20
 
-_PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("loss", T.ArrayType(T.DoubleType())),
-        T.StructField("n", T.LongType()),
-        T.StructField("grad", T.ArrayType(T.DoubleType())),
-    ]
-)
-_ENTRY_SCHEMA = T.StructType([T.StructField("idx", T.LongType()), T.StructField("value", T.DoubleType())])
+# Values of a partial that are added up together.
+SLICE = 1024
+
+_SLICES = pa.schema([("slice", pa.int32()), ("part", pa.int32()), ("sums", pa.list_(pa.float64()))])
+_SLICES_SPARK = "slice int, part int, sums array<double>"
 
 
 class _Weights:
@@ -120,43 +115,30 @@ def _fold_sparse(loss: Loss):
 
 
 def _partials(fold, weights: _Weights):
-    """One row per partition: the loss sums, the row count and the gradient sums laid end to end."""
+    """A partition's loss sums, row count and gradient sums laid end to end, one row per slice."""
 
     def run(batches):
         totals, n, grads = fold(batches, weights.value())
-        flat = np.concatenate(grads)
+        flat = np.concatenate([totals, [n], *grads])
+        ends = np.append(np.arange(0, len(flat), SLICE), len(flat)).astype(np.int32)
+        part = np.full(len(ends) - 1, TaskContext.get().partitionId(), np.int32)
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.ListArray.from_arrays(pa.array([0, len(totals)], pa.int32()), pa.array(totals, pa.float64())),
-                pa.array([n], pa.int64()),
-                pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), pa.array(flat, pa.float64())),
-            ],
-            schema=pa.schema([("loss", pa.list_(pa.float64())), ("n", pa.int64()), ("grad", pa.list_(pa.float64()))]),
-        )
+            [pa.array(np.arange(len(part), dtype=np.int32)), pa.array(part),
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], schema=_SLICES)
 
     return run
 
 
-def _entries(fold, weights: _Weights):
-    """A partition's partial as ``(position, value)`` pairs, non-zero gradient entries only.
-
-    Positions ``0..k·d−1`` are the gradient sums of the k points end to end; ``−1−i`` is the
-    loss sum of point i and ``−1−k`` the row count.
-    """
-
-    def run(batches):
-        totals, n, grads = fold(batches, weights.value())
-        flat = np.concatenate(grads)
-        nz = np.flatnonzero(flat)
-        k = len(totals)
-        idx = np.concatenate([-1 - np.arange(k + 1), nz]).astype(np.int64)
-        val = np.concatenate([totals, [float(n)], flat[nz]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(idx, pa.int64()), pa.array(val, pa.float64())],
-            schema=pa.schema([("idx", pa.int64()), ("value", pa.float64())]),
-        )
-
-    return run
+def _add_up(slices: pa.Table) -> pa.Table:
+    """The rows of each slice summed in the order of their partitions."""
+    slices = slices.sort_by([("slice", "ascending"), ("part", "ascending")]).combine_chunks()
+    numbers, starts = np.unique(slices["slice"].to_numpy(), return_index=True)
+    sums = []
+    for start, end in zip(starts, [*starts[1:], len(slices)]):
+        values = pc.list_flatten(slices["sums"].slice(start, end - start)).to_numpy()
+        sums.append(values.reshape(end - start, -1).sum(0))
+    return pa.table([pa.array(numbers, pa.int32()), pa.array(np.zeros(len(numbers), np.int32)),
+                     pa.array(sums, pa.list_(pa.float64()))], schema=_SLICES)
 
 
 class Pass:
@@ -205,43 +187,19 @@ class Pass:
         sc = self.rows.sparkSession.sparkContext
         weights = _Weights(sc, ws)
         try:
+            slices = self.rows.mapInArrow(_partials(fold, weights), _SLICES_SPARK)
             if self._merge_on_executors(size * len(ws)):
-                totals, n, grad = self._tree_merge(fold, weights, size, len(ws))
-            else:
-                totals, n, grad = self._driver_merge(fold, weights, size, len(ws))
+                slices = slices.groupBy("slice").applyInArrow(_add_up, _SLICES_SPARK)
+            sums = pc.list_flatten(_add_up(slices.toArrow())["sums"]).to_numpy()
         finally:
             weights.release()
         self.passes += 1
+        totals, n, grad = sums[: len(ws)], int(sums[len(ws)]) if len(sums) else 0, sums[len(ws) + 1 :]
         if n == 0:
             raise ValueError("the training table has no rows")
         if self.n_rows is None:
             self.n_rows = n
-        return [(totals[i] / n, grad[i * size : (i + 1) * size] / n, n) for i in range(len(ws))]
-
-    def _driver_merge(self, fold, weights, size, k):
-        parts = self.rows.mapInArrow(_partials(fold, weights), _PARTIAL_SCHEMA).collect()
-        totals, n, grad = np.zeros(k), 0, np.zeros(size * k)
-        for p in parts:
-            totals += np.asarray(p["loss"])
-            n += p["n"]
-            grad += np.asarray(p["grad"])
-        return totals.tolist(), n, grad
-
-    def _tree_merge(self, fold, weights, size, k):
-        summed = (
-            self.rows.mapInArrow(_entries(fold, weights), _ENTRY_SCHEMA)
-            .groupBy("idx")
-            .agg(F.sum("value").alias("value"))
-            .toArrow()
-        )
-        idx = summed.column("idx").to_numpy()
-        val = summed.column("value").to_numpy()
-        grad = np.zeros(size * k)
-        pos = idx >= 0
-        grad[idx[pos]] = val[pos]
-        totals = [float(val[idx == -1 - i].sum()) for i in range(k)]
-        n = int(round(val[idx == -1 - k].sum()))
-        return totals, n, grad
+        return [(float(totals[i]) / n, grad[i * size : (i + 1) * size] / n, n) for i in range(len(ws))]
 
 
 def loss_gradient_columns(rows: DataFrame, w: np.ndarray, loss: Loss) -> DataFrame:

@@ -1,8 +1,8 @@
 """Resumable training: the solver state is saved after every iteration and a run restarts from it.
 
 The state is everything the iteration carries between iterations (both points, the momentum
-parameter, the curvature estimate, the form of the curvature test) plus the history so far.
-It is O(d) numbers, written as a one-row table per iteration under a folder of its own, so a
+parameter, the curvature estimate, the form of the curvature test) plus that iteration's history
+row. It is O(d) numbers, written as a one-row table per iteration under a folder of its own, so a
 run stopped at any point (a lost driver, a deadline) continues from its last finished
 iteration and produces the same iterates as an uninterrupted run.
 """
@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from proxfit.plans.solver import SolverState
 
@@ -25,15 +25,20 @@ class StateStore:
         self.root = root.rstrip("/")
 
     def save(self, state: SolverState) -> None:
-        payload = json.dumps(state.to_dict())
-        frame = self.spark.createDataFrame([(state.iteration, payload)], "iteration int, state string")
+        values = state.to_dict()
+        entry = values.pop("history")[-1]
+        frame = self.spark.createDataFrame([(state.iteration, json.dumps(values), json.dumps(entry))],
+                                           "iteration int, state string, entry string")
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/iteration={state.iteration:09d}")
 
     def latest(self) -> SolverState | None:
         """The state of the last saved iteration, or None when nothing was saved."""
         try:
             table = self.spark.read.parquet(self.root)
-        except Exception:
-            return None
-        row = table.orderBy(F.col("iteration").desc()).select("state").first()
-        return None if row is None else SolverState.from_dict(json.loads(row["state"]))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        last = table.orderBy("iteration", ascending=False).select("state").first()
+        entries = table.orderBy("iteration").select("entry").collect()
+        return SolverState.from_dict(json.loads(last["state"]) | {"history": [json.loads(e["entry"]) for e in entries]})

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,13 +129,6 @@ def validate_examples(examples: DataFrame) -> DataFrame:
     ``repeated_copy`` counts rows beyond the first of each example_id; every other reason
     counts distinct example_ids. One shuffle on example_id, then one global aggregate.
     """
-    per_id = examples.groupBy("example_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("features").alias("features"),
-        F.first("label").alias("label"),
-        F.first("amount").alias("amount"),
-        F.first("grade").alias("grade"),
-    )
     conds = dict(feature_problem_columns())
     conds.update(
         {
@@ -146,8 +140,12 @@ def validate_examples(examples: DataFrame) -> DataFrame:
             "grade_out_of_range": target_invalid("grade"),
         }
     )
+    # Copies are equal, so only one whole number per row needs to meet its id.
+    flags = sum((F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(conds.values())), F.lit(0))
+    per_id = examples.select("example_id", flags.alias("flags")).groupBy("example_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("flags").alias("flags"))
     sums = [F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_copy")]
-    sums += [F.count(F.when(cond, True)).cast("bigint").alias(name) for name, cond in conds.items()]
+    sums += [F.count(F.when(F.col("flags").bitwiseAND(1 << i) != 0, True)).cast("bigint").alias(name) for i, name in enumerate(conds)]
     totals = per_id.agg(*sums)
     stack = ", ".join(f"'{r}', `{r}`" for r in VALIDATION_REASONS)
     return totals.selectExpr(f"stack({len(VALIDATION_REASONS)}, {stack}) as (reason, n_rows)")
@@ -202,16 +200,13 @@ def clean_rows(examples: DataFrame, target: str = "label") -> DataFrame:
     """Lazy training rows ``(example_id, target, features)`` for ``target``; see :func:`training_table`."""
     if target not in TARGETS:
         raise ValueError(f"unknown target {target!r}; expected one of {', '.join(TARGETS)}")
-    return (
-        distinct_examples(examples)
-        .where(rejection_reason(target).isNull())
-        .select(
-            "example_id",
-            F.col(target).cast("double").alias("target"),
-            with_intercept(F.col("features")).alias("features"),
-            "ingested_at",
-        )
-    )
+    # Copies are equal, so filtering first keeps the same rows and shuffles fewer.
+    return _training_columns(distinct_examples(examples.where(rejection_reason(target).isNull())), target)
+
+
+def _training_columns(rows: DataFrame, target: str) -> DataFrame:
+    return rows.select("example_id", F.col(target).cast("double").alias("target"),
+                       with_intercept(F.col("features")).alias("features"), "ingested_at")
 
 
 def _fail_if_empty(rows: DataFrame, examples: DataFrame, target: str) -> int:
@@ -244,13 +239,19 @@ def training_table(
     The result is persisted (and checkpointed when the session names a checkpoint folder);
     an empty result raises :class:`NoTrainingRows` with the counts per reason.
     """
-    if quarantine_path is not None:
-        write_quarantine(quarantine_examples(examples, target), quarantine_path)
-    rows = clean_rows(examples, target)
+    marked = None
+    if quarantine_path is None:
+        rows = clean_rows(examples, target)
+    else:
+        marked = distinct_examples(examples).withColumn("reason", rejection_reason(target)).persist(StorageLevel.MEMORY_AND_DISK)
+        write_quarantine(marked.where("reason is not null"), quarantine_path)
+        rows = _training_columns(marked.where("reason is null"), target)
     if not keep_ingested_at:
         rows = rows.drop("ingested_at")
     stored = stable_copy(rows)
     _fail_if_empty(stored, examples, target)
+    if marked is not None:
+        marked.unpersist()
     return stored
 
 

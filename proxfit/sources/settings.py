@@ -85,7 +85,7 @@ def validate_settings(settings: DataFrame, models: DataFrame) -> DataFrame:
         .join(classes, "model_id")
         .select(F.col("model_id").alias("start_model"), "classes")
     )
-    s = settings.join(F.broadcast(usable), "start_model", "left")
+    s = settings.join(usable, "start_model", "left")
     target_ok = F.col("target").isin(*TARGET_NAMES)
     loss_ok = F.col("loss").isin(*LOSS_NAMES)
     pair_ok = F.lit(False)
