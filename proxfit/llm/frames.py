@@ -1,4 +1,9 @@
-"""DataFrame helpers shared by the corpus operators: stored intermediate tables and skew-proof joins."""
+"""DataFrame helpers shared by the corpus operators: stored intermediate tables, and texts joined to pairs.
+
+Joins on keys that a few values dominate are left to Spark, which splits such partitions at run
+time (``spark.sql.adaptive.skewJoin.enabled``, on by default). It cannot do so where a side was just
+grouped by the key, so such sides are stored first.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +14,6 @@ from pyspark.sql import functions as F
 
 from proxfit.sources.storage import checkpoint_dir, output_root
 
-# A key that holds more than one in SPREAD of all rows is split; so at most SPREAD keys are.
-SPREAD = 200
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The checkpoint folder that driver and executors share; set below the output folder where unset."""
     found = checkpoint_dir(spark)
@@ -48,33 +49,9 @@ def packed(df: DataFrame, **columns: Column | str) -> DataFrame:
                      *[(df[f"`{c}`"] if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
 
 
-def spread_join(rows: DataFrame, items: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to ``items``, which has one row per key, without a task that grows with a key.
-
-    A key that holds more than ``1 / SPREAD`` of all rows is split: its rows are dealt over
-    several salts by the hash of their values, and its item is copied to each of them. Such keys
-    are fewer than ``SPREAD``, so the list of them, which is broadcast, has a fixed size bound.
-    ``rows`` is read twice and should be stored. Null keys match nothing.
-    """
-    counts = rows.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    total = rows.count()
-    hot = counts.where(F.col("_n") > max(1.0, total / SPREAD)).select(
-        *on, F.ceil(F.col("_n") * SPREAD / max(total, 1)).cast("int").alias("_salts")).dropna()
-    hot = settle(hot)
-    if hot.isEmpty():
-        return rows.join(items, on, how)
-    hot = F.broadcast(hot)
-    rest = [c for c in rows.columns if c not in on] or on
-    left = rows.join(hot, on, "left").withColumn(
-        "_salt", F.coalesce(F.pmod(F.xxhash64(*rest), F.col("_salts")), F.lit(0)).cast("int")).drop("_salts")
-    right = items.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))).drop("_salts")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
-
-
 def with_texts(source: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) of ids with ``text_a`` and ``text_b`` from ``source`` (id, text)."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = settle(source.join(asked, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
-    with_a = settle(spread_join(pairs, texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), ["a"]))
-    return spread_join(with_a, texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), ["b"])
+    with_a = settle(pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), ["a"]))
+    return with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), ["b"])

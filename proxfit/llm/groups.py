@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import settle, spread_join
+from proxfit.llm.frames import settle
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether every id of ``edges`` (a, b) has either one edge, which leads to ``b``, or only edges that lead to it."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("e")).select("e.*")
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.count(F.lit(1)).alias("n")).where("up > 0 and n > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -13,23 +20,16 @@ def components(links: DataFrame) -> DataFrame:
 
     Kiveris et al., "Connected components in MapReduce and beyond" (2014): in turn, every node
     links its larger neighbours, then its smaller ones, to the smallest of all, until each
-    component is a star. The table of links never grows, and nodes with very many links are
-    split over tasks. Ids without a link are not returned.
+    component is a star. The table of links never grows. Ids without a link are not returned.
     """
-    high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = settle(links.where("a != b").select(high, low).distinct())
-    before = None
-    while True:
-        both = settle(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = settle(spread_join(both.where("b > a"), least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = spread_join(large, least, ["a"])
-        small = small.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+    edges = settle(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _stars(edges):
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
+        least = settle(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
+        large = settle(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        least = settle(large.groupBy("a").agg(F.min("b").alias("m")))
+        small = large.join(least, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = settle(small.select("e.*").where("a != b").distinct())
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import packed, spread_join, stored
+from proxfit.llm.frames import packed, stored
 
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -105,7 +105,7 @@ def drop_common_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, m
         index.add(part.select(F.explode(F.array_distinct("hashes")).alias("h")).where("h is not null"))
     places = keyed.select("id", F.posexplode("hashes").alias("at", "h")).where("h is not null")
     # Rows that are equal share an id and so have the same places.
-    dropped = spread_join(places, index.common(), ["h"]).groupBy("id").agg(
+    dropped = places.join(index.common(), ["h"]).groupBy("id").agg(
         F.array_sort(F.collect_set("at")).alias("dropped"))
     lines = F.split("text", "\n", -1)
     return whole.join(dropped, "id", "left").select(

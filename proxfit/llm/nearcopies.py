@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import settle, spread_join, with_texts
+from proxfit.llm.frames import settle, with_texts
 from proxfit.llm.groups import components
 
 WORD = re.compile(r"\w+")
@@ -164,8 +164,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
     source = source.where(F.col("id").isNotNull())
     sketched = settle(sketch_table(source, sketches, kept))
-    first = sketched.groupBy("print").agg(F.min("id").alias("text_id"))
-    member = settle(spread_join(sketched.select("id", "print"), first, ["print"]).groupBy("id").agg(F.min("text_id").alias("text_id")))
+    first = settle(sketched.groupBy("print").agg(F.min("id").alias("text_id")))
+    member = settle(sketched.select("id", "print").join(first, ["print"]).groupBy("id").agg(F.min("text_id").alias("text_id")))
     own = member.where(F.col("id") == F.col("text_id")).select("id")
     waiting = settle(sketched.join(own, "id", "left_semi").select("id", "size", F.explode(F.array_distinct("keys")).alias("key")))
     links, pivots = [], 1
@@ -173,7 +173,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
         found = settle(_pivots(waiting, pivots))
         if found.isEmpty():
             break
-        met = spread_join(waiting, found, ["key"]).select("id", "size", "key", F.explode("pivots").alias("p"))
+        met = waiting.join(found, ["key"]).select("id", "size", "key", F.explode("pivots").alias("p"))
         # Texts whose lengths differ too much cannot be near, and a pivot has met its whole bucket.
         met = settle(met.select("id", "size", "key", F.col("p.id").alias("pivot"), (
             F.least("size", "p.size") >= similarity * F.greatest("size", "p.size")).alias("alike")))
@@ -190,5 +190,5 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
         for more in links[1:]:
             every = every.unionByName(more)
         found = components(every).select(F.col("id").alias("text_id"), "component")
-        grouped = spread_join(member, found, ["text_id"], "left").withColumn("group_id", F.coalesce("component", "text_id"))
+        grouped = member.join(found, ["text_id"], "left").withColumn("group_id", F.coalesce("component", "text_id"))
     return grouped.select(F.col("id").alias("doc_id"), "group_id", (F.col("id") == F.col("group_id")).alias("kept"))

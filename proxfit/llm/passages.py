@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import packed, settle, spread_join, stored, with_texts
+from proxfit.llm.frames import packed, settle, stored, with_texts
 from proxfit.llm.nearcopies import MIX, SHINGLE, WORD, shingles, word_hashes
 
 GAP = 2 * SHINGLE  # unmatched shingles that a passage may hold in one place: up to two changed words
@@ -127,8 +127,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = settle(windows.join(common, "key", "left_semi"))
     sides = F.array(F.xxhash64("key", F.lit(0), "left"), F.xxhash64("key", F.lit(1), "right"))
     sided = settle(shared.select("id", "lo", "hi", F.explode(sides).alias("key")))
-    first = sided.groupBy("key").agg(F.min("id").alias("b"))
-    met = spread_join(sided, first, ["key"]).where("id != b")
+    first = settle(sided.groupBy("key").agg(F.min("id").alias("b")))
+    met = sided.join(first, ["key"]).where("id != b")
     pairs = settle(met.groupBy(F.col("id").alias("a"), "b").agg(F.collect_set(F.struct("lo", "hi")).alias("spans")))
     return verified(with_texts(source, pairs), min_words, similarity).distinct()
 

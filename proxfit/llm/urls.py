@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import packed, settle, spread_join
+from proxfit.llm.frames import packed, settle
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -75,8 +75,8 @@ def host_reputation(outcomes: DataFrame, long_suffixes: list[str]) -> DataFrame:
     mean = (F.col("a") / (F.col("a") + F.col("b"))).alias("mean")
     suffixes = _posterior(settle(hosts.groupBy("suffix").agg(*sums).withColumn("mean", F.lit(overall))))
     domains = settle(hosts.groupBy("suffix", "domain").agg(*sums))
-    domains = _posterior(settle(spread_join(domains, suffixes.select("suffix", mean), ["suffix"])))
-    hosts = _posterior(settle(spread_join(hosts.drop("suffix"), domains.select("domain", mean), ["domain"])))
+    domains = _posterior(settle(domains.join(suffixes.select("suffix", mean), ["suffix"])))
+    hosts = _posterior(settle(hosts.drop("suffix").join(domains.select("domain", mean), ["domain"])))
     a, b = F.col("a"), F.col("b")
     share = a / (a + b)
     return hosts.select("host", share.alias("share"),
@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", good: str
     split = packed(pages, url=url, good=good).select(
         "row", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), F.col("good").cast("int").alias("good"))
     split = settle(split)
-    judged = spread_join(split.drop("good"), host_reputation(split.select("host", "good"), list(long_suffixes)), ["host"])
+    judged = split.drop("good").join(host_reputation(split.select("host", "good"), list(long_suffixes)), ["host"])
     by_host = F.when(F.col("upper") < min_share, "block").otherwise("allow")
     return judged.select("row", "host", "path", _first_rule(rules, lambda r: r.target).alias("rule"),
                          F.coalesce(_first_rule(rules, lambda r: r.verdict), by_host).alias("verdict"), "share")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import settle, spread_join
+from proxfit.llm.frames import settle
 from proxfit.llm.groups import components
 from proxfit.llm.neighbours import usable
 
@@ -210,7 +210,7 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     facts = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("width")).first()
     members = source.select("id", F.col("id").alias("first"), F.lit(1).cast("long").alias("copies"))
     if facts["n"]:
-        members = spread_join(good, rows.withColumnRenamed("id", "first"), ["vector"]).select("id", "first", "copies").unionByName(
+        members = good.join(rows.withColumnRenamed("id", "first"), ["vector"]).select("id", "first", "copies").unionByName(
             members.join(good.select("id"), "id", "left_anti"))
         share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / facts["n"]))
         sample = rows.where(share).select("vector").toPandas()["vector"]
@@ -222,7 +222,7 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
             overlap *= 2
         groups = components(found.where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")))
         links = found.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id", "left")
-        members = spread_join(settle(members), settle(links.withColumnRenamed("id", "first")), ["first"], "left")
+        members = settle(members).join(settle(links.withColumnRenamed("id", "first")), ["first"], "left")
     else:
         members = members.select("*", F.lit(0).alias("links"), F.lit(None).alias("component"))
     component = F.coalesce("component", "first").cast("long")
