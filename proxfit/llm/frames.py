@@ -50,8 +50,11 @@ def packed(df: DataFrame, **columns: Column | str) -> DataFrame:
 
 
 def with_texts(source: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b, ...) of ids with ``text_a`` and ``text_b`` from ``source`` (id, text)."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = settle(source.join(asked, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
-    with_a = settle(pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), ["a"]))
-    return with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), ["b"])
+    """``pairs`` (a, b, ...) of unlike ids, each once, with ``text_a`` and ``text_b`` from ``source`` (id, text).
+
+    Both ends of a pair meet the texts in one join. An id that repeats has its smallest text.
+    """
+    found = pairs.withColumn("id", F.explode(F.array("a", "b"))).join(source, "id")
+    return found.groupBy("a", "b").agg(
+        *[F.min(F.when(F.col("id") == F.col(end), F.col("text"))).alias(f"text_{end}") for end in ("a", "b")],
+        *[F.first(c).alias(c) for c in pairs.columns if c not in ("a", "b")])

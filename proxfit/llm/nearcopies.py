@@ -177,7 +177,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
         # Texts whose lengths differ too much cannot be near, and a pivot has met its whole bucket.
         met = settle(met.select("id", "size", "key", F.col("p.id").alias("pivot"), (
             F.least("size", "p.size") >= similarity * F.greatest("size", "p.size")).alias("alike")))
-        pairs = settle(met.where("alike and id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
+        pairs = met.where("alike and id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
         near = settle(align(with_texts(source, pairs), similarity).where("near").select("a", "b"))
         links.append(near)
         done = met.join(near, (F.col("id") == F.col("a")) & (F.col("pivot") == F.col("b")), "left_semi").unionByName(

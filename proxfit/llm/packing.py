@@ -56,7 +56,7 @@ def curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     slot = (mixed >> np.uint32(26)).astype(np.int64) + np.repeat(np.arange(len(counts)) * HASHED, counts)
     sign = 1.0 - 2.0 * ((mixed >> np.uint32(25)) & np.uint32(1))
     vectors = np.bincount(slot, sign, len(counts) * HASHED).reshape(-1, HASHED)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     directions = np.linalg.qr(np.random.default_rng(0).normal(size=(HASHED, DIMS)))[0]
     cells = np.clip((vectors @ directions + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1)
     return hilbert_key(cells)

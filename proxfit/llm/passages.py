@@ -129,7 +129,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sided = settle(shared.select("id", "lo", "hi", F.explode(sides).alias("key")))
     first = settle(sided.groupBy("key").agg(F.min("id").alias("b")))
     met = sided.join(first, ["key"]).where("id != b")
-    pairs = settle(met.groupBy(F.col("id").alias("a"), "b").agg(F.collect_set(F.struct("lo", "hi")).alias("spans")))
+    pairs = met.groupBy(F.col("id").alias("a"), "b").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
     return verified(with_texts(source, pairs), min_words, similarity).distinct()
 
 
