@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,16 @@ def edit_distance(a: list[str], b: list[str], limit: int) -> int:
     return min(distance, limit + 1)
 
 
+def shifted_once(a: list[str], b: list[str]) -> int:
+    """The changes in the best alignment that moves the shorter text once: never less than the edit distance."""
+    if len(a) < len(b):
+        a, b = b, a
+    longer = len(a) - len(b)
+    before = np.cumsum([0, *map(ne, a, b)])
+    after = np.cumsum([0, *map(ne, a[longer:], b)])
+    return longer + int((before + after[-1] - after).min())
+
+
 def sketch_table(docs: DataFrame, sketches: int, kept: int) -> DataFrame:
     """(id, print, size, keys) of ``docs`` (id, text): a hash of the word sequence, its length and its sketches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,19 +141,20 @@ def align(pairs: DataFrame, similarity: float) -> DataFrame:
             for x, y in zip(batch.column("text_a"), batch.column("text_b")):
                 x, y = words(x.as_py()), parsed(y.as_py())
                 limit = int((1 - similarity) * max(len(x), len(y)) + 1e-9)
-                near.append(edit_distance(x, y, limit) <= limit)
+                # The first is far quicker, and where it is small enough the distance is as well.
+                near.append(shifted_once(x, y) <= limit or edit_distance(x, y, limit) <= limit)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near, pa.bool_())], names=["a", "b", "near"])
 
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint, near boolean")
 
 
 def _pivots(waiting: DataFrame, count: int) -> DataFrame:
-    """(key, pivots): up to ``count`` texts (id, size) of each bucket with more than one text."""
+    """(key, pivots): up to ``count`` texts (id, size, part) of each bucket whose texts are not all in one part."""
     # The order differs between four parts of the buckets, so a text meets several pivots in a round.
-    order = lambda i: F.struct(F.xxhash64("id", F.pmod("key", F.lit(4)), F.lit(i)).alias("h"), "id", "size")
-    least = waiting.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *[F.min(order(i)).alias(f"p{i}") for i in range(count)])
-    return least.where("n > 1").select("key", F.array_distinct(F.array(*[
-        F.struct(F.col(f"p{i}.id"), F.col(f"p{i}.size")) for i in range(count)])).alias("pivots"))
+    order = lambda i: F.struct(F.xxhash64("id", F.pmod("key", F.lit(4)), F.lit(i)).alias("h"), "id", "size", "part")
+    least = waiting.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), *[F.min(order(i)).alias(f"p{i}") for i in range(count)])
+    return least.where("low < high").select("key", F.array_distinct(F.array(*[
+        F.struct(f"p{i}.id", f"p{i}.size", f"p{i}.part") for i in range(count)])).alias("pivots"))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
@@ -156,7 +168,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     Documents with equal words are one text from the start. In each bucket of equal sketches the
     texts are aligned with a few of them, the pivots. A text that is near a pivot is done; the
     others meet new pivots among themselves, four times as many in each round, until none is left.
-    So a large group costs a comparison or a few for each text, not one for each pair.
+    So a large group costs a comparison or a few for each text, not one for each pair. Texts that
+    the first round's links already join are not compared again.
 
     Rows without an id are left out. Rows that repeat an id are one document, by their first text.
     Null and empty texts, and those without a word, are copies of each other.
@@ -167,22 +180,27 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     first = settle(sketched.groupBy("print").agg(F.min("id").alias("text_id")))
     member = settle(sketched.select("id", "print").join(first, ["print"]).groupBy("id").agg(F.min("text_id").alias("text_id")))
     own = member.where(F.col("id") == F.col("text_id")).select("id")
-    waiting = settle(sketched.join(own, "id", "left_semi").select("id", "size", F.explode(F.array_distinct("keys")).alias("key")))
+    waiting = settle(sketched.join(own, "id", "left_semi").select("id", "size", F.col("id").alias("part"), F.explode(F.array_distinct("keys")).alias("key")))
     links, pivots = [], 1
     while True:
         found = settle(_pivots(waiting, pivots))
         if found.isEmpty():
             break
-        met = waiting.join(found, ["key"]).select("id", "size", "key", F.explode("pivots").alias("p"))
+        met = waiting.join(found, ["key"]).select("id", "size", "part", "key", F.explode("pivots").alias("p"))
         # Texts whose lengths differ too much cannot be near, and a pivot has met its whole bucket.
-        met = settle(met.select("id", "size", "key", F.col("p.id").alias("pivot"), (
-            F.least("size", "p.size") >= similarity * F.greatest("size", "p.size")).alias("alike")))
-        pairs = met.where("alike and id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+        met = settle(met.select("id", "size", "part", "key", F.col("p.id").alias("pivot"), (
+            (F.col("part") != F.col("p.part")) & (F.least("size", "p.size") >= similarity * F.greatest("size", "p.size"))).alias("open")))
+        pairs = met.where("open").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
         near = settle(align(with_texts(source, pairs), similarity).where("near").select("a", "b"))
-        links.append(near)
         done = met.join(near, (F.col("id") == F.col("a")) & (F.col("pivot") == F.col("b")), "left_semi").unionByName(
             met.where("id = pivot"))
-        waiting = settle(met.select("id", "size", "key").distinct().join(done, ["id", "key"], "left_anti"))
+        waiting = met.select("id", "size", "part", "key").distinct().join(done, ["id", "key"], "left_anti")
+        if not links:
+            joined = settle(components(near))
+            near = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            waiting = waiting.join(joined, ["id"], "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+        links.append(near)
+        waiting = settle(waiting)
         pivots = min(4 * pivots, 64)
     grouped = member.withColumn("group_id", F.col("text_id"))
     if links:

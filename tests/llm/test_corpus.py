@@ -113,6 +113,9 @@ def test_edit_distance_equals_the_full_table():
                 table[i + 1, j + 1] = min(table[i, j] + (a[i] != b[j]), table[i, j + 1] + 1, table[i + 1, j] + 1)
         limit = int(RNG.integers(0, 15))
         assert nearcopies.edit_distance(a, b, limit) == min(table[-1, -1], limit + 1)
+        assert nearcopies.shifted_once(a, b) >= table[-1, -1]
+    a = prose(50)
+    assert nearcopies.shifted_once(a, ["new", *a[1:20], *a[23:]]) == 4
 
 
 def test_near_copies_are_grouped_and_others_left_alone(spark):
