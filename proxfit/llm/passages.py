@@ -123,7 +123,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), docs[f"`{text}`"].alias("text")).dropna()
     windows = stored(window_table(source, min_words, hashes))
     # Most signatures occur once; only the others can be shared.
-    common = windows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key")
+    common = settle(windows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key"))
     shared = settle(windows.join(common, "key", "left_semi"))
     sides = F.array(F.xxhash64("key", F.lit(0), "left"), F.xxhash64("key", F.lit(1), "right"))
     sided = settle(shared.select("id", "lo", "hi", F.explode(sides).alias("key")))
