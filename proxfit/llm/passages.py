@@ -72,6 +72,26 @@ def window_table(docs: DataFrame, min_words: int, hashes: int) -> DataFrame:
     return docs.mapInArrow(run, "key bigint, id bigint, lo int, hi int, left int, right int")
 
 
+def longest_stretches(at: np.ndarray, width: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """The longest stretch (first, last) of at least ``width`` places of which ``similarity`` are in ``at``, then those beside it.
+
+    It begins and ends in ``at``, and never cuts through an unbroken part of it.
+    """
+    todo = [at]
+    while todo:
+        at = todo.pop()
+        if not len(at) or at[-1] - at[0] + 1 < width:
+            continue
+        # Places i to j reach the similarity where the surplus of matches does not fall by more than this.
+        surplus = np.arange(len(at)) - similarity * at
+        first = np.searchsorted(-np.minimum.accumulate(surplus), similarity - 1 - surplus - 1e-9)
+        last = int((at - at[first]).argmax())
+        first = int(first[last])
+        if at[last] - at[first] + 1 >= width:
+            yield int(at[first]), int(at[last])
+            todo += at[:first], at[last + 1 :]
+
+
 def shared_runs(found: np.ndarray, other: np.ndarray, spans: list, min_words: int, similarity: float) -> list[tuple[int, int]]:
     """The stretches of words, as (first, last), of at least ``min_words`` whose shingles ``other`` has too.
 
@@ -82,9 +102,8 @@ def shared_runs(found: np.ndarray, other: np.ndarray, spans: list, min_words: in
         inside[lo] += 1
         inside[hi + 1] -= 1
     at = np.nonzero(np.isin(found, other) & (np.cumsum(inside[:-1]) > 0))[0]
-    runs = np.split(at, np.nonzero(np.diff(at) > GAP)[0] + 1) if len(at) else []
-    return [(int(r[0]), int(r[-1]) + SHINGLE - 1) for r in runs
-            if r[-1] - r[0] + SHINGLE >= min_words and len(r) >= similarity * (r[-1] - r[0] + 1)]
+    runs = np.split(at, np.nonzero(np.diff(at) > GAP)[0] + 1)
+    return [(i, j + SHINGLE - 1) for r in runs for i, j in longest_stretches(r, min_words - SHINGLE + 1, similarity)]
 
 
 def verified(pairs: DataFrame, min_words: int, similarity: float) -> DataFrame:

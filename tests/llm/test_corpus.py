@@ -141,6 +141,23 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert kept == dict(enumerate(held)) | {1: held[1].replace(" ".join(passage), "")}
 
 
+def test_equal_words_are_found_beside_edited_ones():
+    words = prose(95)
+    edited = [w if i < 57 or i % 8 else "changed" for i, w in enumerate(words)]
+    found, other = (nearcopies.shingles(nearcopies.word_hashes(" ".join(x))) for x in (words, edited))
+    (first, last), = passages.shared_runs(found, other, [(0, len(found) - 1)], 50, 0.8)
+    assert first == 0 and last >= 55 and np.isin(found[: last - 3], other).mean() >= 0.8
+
+
+def test_longest_stretches_equal_brute_force():
+    for _ in range(200):
+        at = np.nonzero(RNG.random(40) < 0.75)[0]
+        reach = [(j - i, i, j) for n, i in enumerate(at) for m, j in enumerate(at[n:], 1) if j - i >= 9 and m >= 0.8 * (j - i + 1) - 1e-9]
+        got = list(passages.longest_stretches(at, 10, 0.8))
+        assert (got[0][1] - got[0][0] if got else None) == (max(reach)[0] if reach else None)
+        assert all((j - i, i, j) in reach for i, j in got)
+
+
 def odd_vectors(spark):
     rows = RNG.normal(size=(1500, 12))
     rows[100:160] = rows[100] + 0.05 * RNG.normal(size=(60, 12))
