@@ -1,11 +1,11 @@
-"""Passages that documents share, found with compact windows.
-
-Under a hash function, the smallest shingle of a stretch of text is its signature. A Cartesian
-tree over the shingle hashes groups all stretches by signature: a node at shingle ``at`` that
-spans ``lo`` to ``hi`` stands for every stretch within the span that contains ``at``. Only nodes
-that span a whole passage matter, so a text of n words has about 2n / passage length of them
-(Peng et al., "Near-duplicate sequence search at scale", 2023). Documents that share a passage
-share its signature under every hash function, and the nodes' spans are joined on it.
+"""Passages that documents share, found by pairs of anchors.
+
+In every stretch of a quarter of a passage, the shingle with the smallest hash is an anchor
+(Schleimer et al., "Winnowing: local algorithms for document fingerprinting", 2003), so equal
+stretches have equal anchors. Two anchors of a document that stand at least a quarter of a passage
+apart, and less than a whole one, are a key. Documents that share a passage share a key, also
+where words between its anchors were changed, inserted or deleted; texts that have only one
+common phrase share none. Documents with a common key are compared word by word.
 """
 
 from __future__ import annotations
@@ -25,51 +25,47 @@ from proxfit.llm.nearcopies import MIX, SHINGLE, WORD, shingles, word_hashes
 GAP = 2 * SHINGLE  # unmatched shingles that a passage may hold in one place: up to two changed words
 
 
-def compact_windows(ranks: np.ndarray, width: int) -> np.ndarray:
-    """(at, lo, hi) of the Cartesian tree's nodes that span at least ``width`` places."""
-    out, todo = [], [(0, len(ranks))]
-    while todo:
-        lo, end = todo.pop()
-        if end - lo < width:
-            continue
-        at = lo + int(ranks[lo:end].argmin())
-        out.append((at, lo, end - 1))
-        todo += (lo, at), (at + 1, end)
-    return np.array(out, np.int32).reshape(-1, 3)
-
+def anchors(found: np.ndarray, reach: int) -> np.ndarray:
+    """The places of the shingles that have the smallest hash of some ``reach`` shingles in a row."""
+    ranks = (found ^ found >> np.uint64(32)) * MIX
+    return np.unique(np.lib.stride_tricks.sliding_window_view(ranks, reach).argmin(1) + np.arange(len(found) - reach + 1))
 
-def window_table(docs: DataFrame, min_words: int, hashes: int) -> DataFrame:
-    """The windows of ``docs`` (id, text): signature ``key``, span, and the shingles half a passage away.
-
-    A shared passage reaches half its length to the left or right of its signature, so ``left`` or
-    ``right`` is shared as well. Texts that have only one common phrase differ in both.
-    """
-    width = min_words - SHINGLE + 1
-    half = width // 2
-    seeds = np.random.default_rng(4).integers(1, 1 << 63, hashes, dtype=np.uint64) | np.uint64(1)
 
+def anchor_table(docs: DataFrame, width: int) -> DataFrame:
+    """(key, id, at): the anchors of ``docs`` (id, text) that have at least ``width`` shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts = [], []
+            ids, keys, places = [], [], []
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 found = shingles(word_hashes(text.as_py()))
-                if len(found) < width:
-                    continue
-                around = np.concatenate([np.zeros(half, np.uint64), found, np.zeros(half, np.uint64)]).view(np.int64)
-                for seed in seeds:
-                    ranks = found * seed
-                    ranks = (ranks ^ ranks >> np.uint64(32)) * MIX
-                    nodes = compact_windows(ranks, width)
-                    at = nodes[:, 0]
-                    parts.append((ranks[at].view(np.int64), nodes, around[at], around[at + 2 * half]))
+                if len(found) >= width:
+                    at = anchors(found, -(-width // 4))
                     ids.append(np.full(len(at), doc))
-            if parts:
-                keys, nodes, left, right = (np.concatenate(x) for x in zip(*parts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (keys, np.concatenate(ids), nodes[:, 1], nodes[:, 2], left.astype(np.int32), right.astype(np.int32))],
-                    names=["key", "id", "lo", "hi", "left", "right"])
+                    keys.append(found[at].view(np.int64))
+                    places.append(at.astype(np.int32))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids, places)], names=["key", "id", "at"])
+
+    return docs.mapInArrow(run, "key bigint, id bigint, at int")
+
+
+def anchor_pairs(found: DataFrame, width: int) -> DataFrame:
+    """(key, id, lo, hi): the pairs of anchors of ``found`` (key, id, at) that can stand in one passage."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, held in zip(batch.column("id").to_pylist(), batch.column("anchors")):
+                at, keys = (held.values.field(i).to_numpy() for i in range(2))
+                order = np.argsort(at)
+                at, keys = at[order], keys[order].view(np.uint64)
+                start, end = np.searchsorted(at, at + width // 4), np.searchsorted(at, at + width)
+                lo = np.repeat(np.arange(len(at)), end - start)
+                hi = np.arange(len(lo)) + np.repeat(start - np.cumsum(end - start) + end - start, end - start)
+                both = (keys[lo] * MIX ^ keys[hi]) * MIX
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    (both ^ both >> np.uint64(32)).view(np.int64), np.full(len(lo), doc), at[lo], at[hi])], names=["key", "id", "lo", "hi"])
 
-    return docs.mapInArrow(run, "key bigint, id bigint, lo int, hi int, left int, right int")
+    return found.groupBy("id").agg(F.collect_list(F.struct("at", "key")).alias("anchors")).mapInArrow(
+        run, "key bigint, id bigint, lo int, hi int")
 
 
 def longest_stretches(at: np.ndarray, width: int, similarity: float) -> Iterator[tuple[int, int]]:
@@ -92,16 +88,12 @@ def longest_stretches(at: np.ndarray, width: int, similarity: float) -> Iterator
             todo += at[:first], at[last + 1 :]
 
 
-def shared_runs(found: np.ndarray, other: np.ndarray, spans: list, min_words: int, similarity: float) -> list[tuple[int, int]]:
+def shared_runs(found: np.ndarray, other: np.ndarray, min_words: int, similarity: float) -> list[tuple[int, int]]:
     """The stretches of words, as (first, last), of at least ``min_words`` whose shingles ``other`` has too.
 
-    Only shingles within ``spans`` count, and ``similarity`` is the share of a stretch that must match.
+    ``similarity`` is the share of a stretch that must match.
     """
-    inside = np.zeros(len(found) + 1, np.int64)
-    for lo, hi in spans:
-        inside[lo] += 1
-        inside[hi + 1] -= 1
-    at = np.nonzero(np.isin(found, other) & (np.cumsum(inside[:-1]) > 0))[0]
+    at = np.nonzero(np.isin(found, other))[0]
     runs = np.split(at, np.nonzero(np.diff(at) > GAP)[0] + 1)
     return [(i, j + SHINGLE - 1) for r in runs for i, j in longest_stretches(r, min_words - SHINGLE + 1, similarity)]
 
@@ -113,8 +105,8 @@ def verified(pairs: DataFrame, min_words: int, similarity: float) -> DataFrame:
         for batch in batches:
             out = []
             for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
-                text, spans = row["text_a"], [(s["lo"], s["hi"]) for s in row["spans"]]
-                runs = shared_runs(shingles(word_hashes(text)), known(row["text_b"]), spans, min_words, similarity)
+                text = row["text_a"]
+                runs = shared_runs(shingles(word_hashes(text)), known(row["text_b"]), min_words, similarity)
                 if runs:
                     places = [m.span() for m in WORD.finditer(text)]
                     out += [(row["a"], places[i][0], places[j][1], j - i + 1, row["b"]) for i, j in runs]
@@ -122,12 +114,12 @@ def verified(pairs: DataFrame, min_words: int, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)],
                                                  names=["doc_id", "start", "end", "n_words", "first_doc_id"])
 
-    return pairs.select("a", "b", "spans", "text_a", "text_b").mapInArrow(
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(
         run, "doc_id bigint, start bigint, end bigint, n_words bigint, first_doc_id bigint")
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50,
-                      similarity: float = 0.8, hashes: int = 2) -> DataFrame:
+                      similarity: float = 0.8) -> DataFrame:
     """(doc_id, start, end, n_words, first_doc_id): passages that a document with a smaller id has too.
 
     ``start`` and ``end`` are places in the text in characters, so ``text[start:end]`` is the
@@ -140,15 +132,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     text. Null and empty texts have no passages.
     """
     source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), docs[f"`{text}`"].alias("text")).dropna()
-    windows = stored(window_table(source, min_words, hashes))
-    # Most signatures occur once; only the others can be shared.
-    common = settle(windows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key"))
-    shared = settle(windows.join(common, "key", "left_semi"))
-    sides = F.array(F.xxhash64("key", F.lit(0), "left"), F.xxhash64("key", F.lit(1), "right"))
-    sided = settle(shared.select("id", "lo", "hi", F.explode(sides).alias("key")))
-    first = settle(sided.groupBy("key").agg(F.min("id").alias("b")))
-    met = sided.join(first, ["key"]).where("id != b")
-    pairs = met.groupBy(F.col("id").alias("a"), "b").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
+    width = max(min_words - SHINGLE + 1, 1)
+    found = stored(anchor_table(source, width))
+    # Most anchors occur in one document; only the others can be shared.
+    common = settle(found.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key"))
+    held = settle(anchor_pairs(settle(found.join(common, "key", "left_semi")), width))
+    first = settle(held.groupBy("key").agg(F.min("id").alias("b")))
+    pairs = held.join(first, ["key"]).where("id != b").select(F.col("id").alias("a"), "b").distinct()
     return verified(with_texts(source, pairs), min_words, similarity).distinct()
 
 

@@ -141,11 +141,23 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert kept == dict(enumerate(held)) | {1: held[1].replace(" ".join(passage), "")}
 
 
+@pytest.mark.parametrize("edit", ["none", "insert", "delete", "replace"])
+def test_passages_with_one_edited_word_are_found(spark, edit):
+    rows = []
+    for i in range(0, 400, 2):
+        passage, at = prose(54), int(RNG.integers(5, 49))
+        new = {"none": passage[at : at + 1], "insert": ["new", passage[at]], "delete": [], "replace": ["new"]}[edit]
+        rows += [(i, " ".join(prose(60) + passage + prose(60))), (i + 1, " ".join(prose(30) + passage[:at] + new + passage[at + 1 :] + prose(90)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {(r["doc_id"], r["first_doc_id"]) for r in found.collect()}
+    assert got <= {(i + 1, i) for i in range(0, 400, 2)} and len(got) >= (200 if edit == "none" else 196)
+
+
 def test_equal_words_are_found_beside_edited_ones():
     words = prose(95)
     edited = [w if i < 57 or i % 8 else "changed" for i, w in enumerate(words)]
     found, other = (nearcopies.shingles(nearcopies.word_hashes(" ".join(x))) for x in (words, edited))
-    (first, last), = passages.shared_runs(found, other, [(0, len(found) - 1)], 50, 0.8)
+    (first, last), = passages.shared_runs(found, other, 50, 0.8)
     assert first == 0 and last >= 55 and np.isin(found[: last - 3], other).mean() >= 0.8
 
 
