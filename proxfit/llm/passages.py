@@ -5,7 +5,8 @@ In every stretch of a quarter of a passage, the shingle with the smallest hash i
 stretches have equal anchors. Two anchors of a document that stand at least a quarter of a passage
 apart, and less than a whole one, are a key. Documents that share a passage share a key, also
 where words between its anchors were changed, inserted or deleted; texts that have only one
-common phrase share none. Documents with a common key are compared word by word.
+common phrase share none. Documents with a common key are compared word by word, first with the
+smallest id that has it, then with others until all their shared passages are known.
 """
 
 from __future__ import annotations
@@ -26,9 +27,19 @@ GAP = 2 * SHINGLE  # unmatched shingles that a passage may hold in one place: up
 
 
 def anchors(found: np.ndarray, reach: int) -> np.ndarray:
-    """The places of the shingles that have the smallest hash of some ``reach`` shingles in a row."""
+    """Places of shingles so that any ``reach`` in a row hold one with the smallest hash among them."""
     ranks = (found ^ found >> np.uint64(32)) * MIX
-    return np.unique(np.lib.stride_tricks.sliding_window_view(ranks, reach).argmin(1) + np.arange(len(found) - reach + 1))
+    rows = np.lib.stride_tricks.sliding_window_view(ranks, reach)[:, ::-1]
+    least = np.arange(len(rows)) + reach - 1 - rows.argmin(1)
+    ends = np.append(np.nonzero(np.diff(least))[0], len(least) - 1)
+    at = least[ends]
+    if (ranks[at][1:] != ranks[at][:-1]).all():
+        return at
+    kept = [0]  # text that repeats itself needs few of its equal shingles
+    for i in range(1, len(at)):
+        if ranks[at[i]] != ranks[at[kept[-1]]] or at[kept[-1]] < ends[i]:
+            kept.append(i)
+    return at[kept]
 
 
 def anchor_table(docs: DataFrame, width: int) -> DataFrame:
@@ -53,16 +64,18 @@ def anchor_pairs(found: DataFrame, width: int) -> DataFrame:
     """(key, id, lo, hi): the pairs of anchors of ``found`` (key, id, at) that can stand in one passage."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for doc, held in zip(batch.column("id").to_pylist(), batch.column("anchors")):
                 at, keys = (held.values.field(i).to_numpy() for i in range(2))
                 order = np.argsort(at)
                 at, keys = at[order], keys[order].view(np.uint64)
                 start, end = np.searchsorted(at, at + width // 4), np.searchsorted(at, at + width)
                 lo = np.repeat(np.arange(len(at)), end - start)
-                hi = np.arange(len(lo)) + np.repeat(start - np.cumsum(end - start) + end - start, end - start)
+                hi = np.arange(len(lo)) + np.repeat(end - np.cumsum(end - start), end - start)
                 both = (keys[lo] * MIX ^ keys[hi]) * MIX
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    (both ^ both >> np.uint64(32)).view(np.int64), np.full(len(lo), doc), at[lo], at[hi])], names=["key", "id", "lo", "hi"])
+                parts.append(((both ^ both >> np.uint64(32)).view(np.int64), np.full(len(lo), doc), at[lo], at[hi]))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], names=["key", "id", "lo", "hi"])
 
     return found.groupBy("id").agg(F.collect_list(F.struct("at", "key")).alias("anchors")).mapInArrow(
         run, "key bigint, id bigint, lo int, hi int")
@@ -99,23 +112,32 @@ def shared_runs(found: np.ndarray, other: np.ndarray, min_words: int, similarity
 
 
 def verified(pairs: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """The passages of ``text_a`` that ``text_b`` has too, with their places in characters."""
+    """The passages of ``text_a`` that ``text_b`` has too, with their places in characters and their first word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lru_cache(16)(lambda text: shingles(word_hashes(text)))
         for batch in batches:
             out = []
             for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
                 text = row["text_a"]
-                runs = shared_runs(shingles(word_hashes(text)), known(row["text_b"]), min_words, similarity)
+                runs = shared_runs(known(text), known(row["text_b"]), min_words, similarity)
                 if runs:
                     places = [m.span() for m in WORD.finditer(text)]
-                    out += [(row["a"], places[i][0], places[j][1], j - i + 1, row["b"]) for i, j in runs]
+                    out += [(row["a"], places[i][0], places[j][1], j - i + 1, row["b"], i) for i, j in runs]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)],
-                                                 names=["doc_id", "start", "end", "n_words", "first_doc_id"])
+                                                 names=["doc_id", "start", "end", "n_words", "first_doc_id", "word"])
 
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(
-        run, "doc_id bigint, start bigint, end bigint, n_words bigint, first_doc_id bigint")
+        run, "doc_id bigint, start bigint, end bigint, n_words bigint, first_doc_id bigint, word bigint")
+
+
+def _partners(held: DataFrame, count: int) -> DataFrame:
+    """(key, partners): up to ``count`` new ids of each key, of which each is smaller than one that still asks."""
+    part = F.pmod(F.xxhash64("id"), F.lit(count))
+    least = held.groupBy("key").agg(F.max(F.when(F.col("asks"), F.col("id"))).alias("last"), *[
+        F.min(F.when(F.col("new") & (part == i), F.col("id"))).alias(f"p{i}") for i in range(count)])
+    smaller = F.filter(F.array(*[f"p{i}" for i in range(count)]), lambda p: p < F.col("last"))
+    return least.select("key", smaller.alias("partners")).where(F.size("partners") > 0)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50,
@@ -124,9 +146,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     ``start`` and ``end`` are places in the text in characters, so ``text[start:end]`` is the
     passage. It has at least ``min_words`` words, and at least ``similarity`` of its shingles of
-    five words stand in ``first_doc_id`` as well; case and punctuation do not count. A passage
-    that is word for word the same is always found. The document with the smallest id that holds
-    a passage has no row for it. Repeats within one document do not count.
+    five words stand in ``first_doc_id`` as well; case and punctuation do not count. The document
+    with the smallest id that holds a passage has no row for it. Repeats within one document do
+    not count.
+
+    A passage that is word for word the same is always found. Only where most of it is already
+    part of another row may less than a quarter of ``min_words`` be missing at its ends.
 
     Rows without an id are left out; rows that repeat an id are one document, by their first
     text. Null and empty texts have no passages.
@@ -136,10 +161,28 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = stored(anchor_table(source, width))
     # Most anchors occur in one document; only the others can be shared.
     common = settle(found.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key"))
-    held = settle(anchor_pairs(settle(found.join(common, "key", "left_semi")), width))
-    first = settle(held.groupBy("key").agg(F.min("id").alias("b")))
-    pairs = held.join(first, ["key"]).where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    return verified(with_texts(source, pairs), min_words, similarity).distinct()
+    held = anchor_pairs(settle(found.join(common, "key", "left_semi")), width)
+    # A pair of anchors asks until it lies in a known passage, and its document is new until the others have met it.
+    held = settle(held.withColumns({"asks": F.lit(True), "new": F.lit(True)}))
+    passages = docs.sparkSession.createDataFrame([], "doc_id long, start long, end long, n_words long, first_doc_id long")
+    tried, count = None, 1
+    while True:
+        partners = settle(_partners(held, count))
+        if partners.isEmpty():
+            break
+        met = settle(held.join(partners, ["key"]))
+        pairs = met.where("asks").select(F.col("id").alias("a"), F.explode("partners").alias("b")).where("b < a").distinct()
+        pairs = settle(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        more = settle(verified(with_texts(source, pairs), min_words, similarity))
+        passages = passages.unionByName(more.drop("word"))
+        spans = more.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("word", "n_words")).alias("spans"))
+        inside = F.exists("spans", lambda s: (s["word"] <= F.col("lo")) & (F.col("hi") + SHINGLE <= s["word"] + s["n_words"]))
+        held = settle(met.join(spans, "id", "left").select(
+            "key", "id", "lo", "hi", (F.col("asks") & ~F.coalesce(inside, F.lit(False))).alias("asks"),
+            (F.col("new") & ~F.array_contains("partners", F.col("id"))).alias("new")).where("asks or new"))
+        count = min(8 * count, 64)
+    return passages.groupBy("doc_id", "start", "end", "n_words").agg(F.min("first_doc_id").alias("first_doc_id"))
 
 
 def cut_passages(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -141,6 +141,17 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert kept == dict(enumerate(held)) | {1: held[1].replace(" ".join(passage), "")}
 
 
+def test_passages_are_found_where_the_first_document_has_only_a_part(spark):
+    rows, want = [], set()
+    for i in range(0, 90, 3):
+        passage = prose(50)
+        rows += [(i, " ".join(prose(60) + passage[:45] + prose(60)))] + [(i + j, " ".join(prose(60) + passage + prose(60))) for j in (1, 2)]
+        want.add((i + 2, i + 1, " ".join(passage)))
+    texts = dict(rows)
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], r["first_doc_id"], texts[r["doc_id"]][r["start"] : r["end"]]) for r in found.collect()} == want
+
+
 @pytest.mark.parametrize("edit", ["none", "insert", "delete", "replace"])
 def test_passages_with_one_edited_word_are_found(spark, edit):
     rows = []
