@@ -150,8 +150,9 @@ def align(pairs: DataFrame, similarity: float) -> DataFrame:
 
 def _pivots(waiting: DataFrame, count: int) -> DataFrame:
     """(key, pivots): up to ``count`` texts (id, size, part) of each bucket whose texts are not all in one part."""
-    # The order differs between four parts of the buckets, so a text meets several pivots in a round.
-    order = lambda i: F.struct(F.xxhash64("id", F.pmod("key", F.lit(4)), F.lit(i)).alias("h"), "id", "size", "part")
+    # Linked texts come first, as an original is near copies that are not near each other. The order
+    # differs between four parts of the buckets, so a text meets several pivots in a round.
+    order = lambda i: F.struct((~F.col("linked")).alias("u"), F.xxhash64("id", F.pmod("key", F.lit(4)), F.lit(i)).alias("h"), "id", "size", "part")
     least = waiting.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), *[F.min(order(i)).alias(f"p{i}") for i in range(count)])
     return least.where("low < high").select("key", F.array_distinct(F.array(*[
         F.struct(f"p{i}.id", f"p{i}.size", f"p{i}.part") for i in range(count)])).alias("pivots"))
@@ -166,10 +167,9 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     the connected components of these links, named by their smallest ``doc_id``, which stays.
 
     Documents with equal words are one text from the start. In each bucket of equal sketches the
-    texts are aligned with a few of them, the pivots. A text that is near a pivot is done; the
-    others meet new pivots among themselves, four times as many in each round, until none is left.
-    So a large group costs a comparison or a few for each text, not one for each pair. Texts that
-    the first round's links already join are not compared again.
+    texts are aligned with a few of them, the pivots, and each round takes new pivots, up to four
+    times as many. A bucket is done when links join all its texts or each has been a pivot, so any two
+    texts in it are compared unless links already join them.
 
     Rows without an id are left out. Rows that repeat an id are one document, by their first text.
     Null and empty texts, and those without a word, are copies of each other.
@@ -180,33 +180,28 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     first = settle(sketched.groupBy("print").agg(F.min("id").alias("text_id")))
     member = settle(sketched.select("id", "print").join(first, ["print"]).groupBy("id").agg(F.min("text_id").alias("text_id")))
     own = member.where(F.col("id") == F.col("text_id")).select("id")
-    waiting = settle(sketched.join(own, "id", "left_semi").select("id", "size", F.col("id").alias("part"), F.explode(F.array_distinct("keys")).alias("key")))
-    links, pivots = [], 1
+    waiting = settle(sketched.join(own, "id", "left_semi").select("id", "size", F.col("id").alias("part"), F.lit(False).alias("linked"), F.explode(F.array_distinct("keys")).alias("key")))
+    joined, tried, pivots = None, None, 1
     while True:
         found = settle(_pivots(waiting, pivots))
         if found.isEmpty():
             break
-        met = waiting.join(found, ["key"]).select("id", "size", "part", "key", F.explode("pivots").alias("p"))
-        # Texts whose lengths differ too much cannot be near, and a pivot has met its whole bucket.
-        met = settle(met.select("id", "size", "part", "key", F.col("p.id").alias("pivot"), (
-            (F.col("part") != F.col("p.part")) & (F.least("size", "p.size") >= similarity * F.greatest("size", "p.size"))).alias("open")))
-        pairs = met.where("open").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-        near = settle(align(with_texts(source, pairs), similarity).where("near").select("a", "b"))
-        done = met.join(near, (F.col("id") == F.col("a")) & (F.col("pivot") == F.col("b")), "left_semi").unionByName(
-            met.where("id = pivot"))
-        waiting = met.select("id", "size", "part", "key").distinct().join(done, ["id", "key"], "left_anti")
-        if not links:
-            joined = settle(components(near))
-            near = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
-            waiting = waiting.join(joined, ["id"], "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-        links.append(near)
-        waiting = settle(waiting)
+        met = settle(waiting.join(found, ["key"]))
+        # Texts whose lengths differ too much cannot be near.
+        pairs = met.select("id", "size", "part", F.explode("pivots").alias("p")).where(
+            (F.col("part") != F.col("p.part")) & (F.least("size", "p.size") >= similarity * F.greatest("size", "p.size")))
+        pairs = pairs.select(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b")).distinct()
+        pairs = settle(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = align(with_texts(source, pairs), similarity).where("near").select("a", "b")
+        if joined is not None:
+            links = links.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b")))
+        joined = settle(components(links))
+        left = met.where(~F.array_contains("pivots.id", F.col("id"))).select("key", "id", "size")
+        waiting = settle(left.join(joined, ["id"], "left").select(
+            "key", "id", "size", F.coalesce("component", "id").alias("part"), F.col("component").isNotNull().alias("linked")))
         pivots = min(4 * pivots, 64)
     grouped = member.withColumn("group_id", F.col("text_id"))
-    if links:
-        every = links[0]
-        for more in links[1:]:
-            every = every.unionByName(more)
-        found = components(every).select(F.col("id").alias("text_id"), "component")
-        grouped = member.join(found, ["text_id"], "left").withColumn("group_id", F.coalesce("component", "text_id"))
+    if joined is not None:
+        grouped = member.join(joined.withColumnRenamed("id", "text_id"), ["text_id"], "left").withColumn("group_id", F.coalesce("component", "text_id"))
     return grouped.select(F.col("id").alias("doc_id"), "group_id", (F.col("id") == F.col("group_id")).alias("kept"))

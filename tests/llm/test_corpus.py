@@ -141,6 +141,17 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert kept == dict(enumerate(held)) | {1: held[1].replace(" ".join(passage), "")}
 
 
+def test_copies_of_one_original_are_one_group(spark):
+    base = prose(300)
+    held = [[w if RNG.random() > 0.12 else str(RNG.integers(1 << 40)) for w in base] for _ in range(40)]
+    held.insert(20, base)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(held)], "doc_id long, text string")
+    sketches = [set(nearcopies.order_sketch(nearcopies.shingles(nearcopies.word_hashes(" ".join(t))), 24, 3)) for t in held]
+    near = [nearcopies.edit_distance(t, base, 60) <= 60 and bool(s & sketches[20]) for t, s in zip(held, sketches)]
+    got = {r["doc_id"]: r["group_id"] for r in nearcopies.near_copies(docs, sketches=24, kept=3).collect()}
+    assert sum(near) > 15 and {got[i] for i, n in enumerate(near) if n} == {got[20]}
+
+
 def test_passages_are_found_where_the_first_document_has_only_a_part(spark):
     rows, want = [], set()
     for i in range(0, 90, 3):
