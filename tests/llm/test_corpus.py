@@ -1,5 +1,6 @@
 """Corpus operators against brute force, the tokenizers library and exact round trips, on small made-up rows."""
 
+import inspect
 import os
 import zlib
 
@@ -141,6 +142,21 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert kept == dict(enumerate(held)) | {1: held[1].replace(" ".join(passage), "")}
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.19])
+def test_copies_share_a_sketch_up_to_the_edit_limit(share):
+    defaults = inspect.signature(nearcopies.near_copies).parameters
+    met = 0
+    for _ in range(100):
+        base = prose(400)
+        edited = base.copy()
+        for i in RNG.choice(400, int(400 * share), replace=False):
+            edited[i] = str(RNG.integers(1 << 40))
+        a, b = (nearcopies.order_sketch(nearcopies.shingles(nearcopies.word_hashes(" ".join(x))), defaults["sketches"].default,
+                                        defaults["kept"].default) for x in (base, edited))
+        met += bool(np.isin(a, b).any())
+    assert met >= 95
+
+
 def test_copies_of_one_original_are_one_group(spark):
     base = prose(300)
     held = [[w if RNG.random() > 0.12 else str(RNG.integers(1 << 40)) for w in base] for _ in range(40)]
