@@ -319,3 +319,19 @@ def test_pipeline_stages_keep_their_columns(spark, small):
     for name, stage in corpus_pipeline.STAGES[1:4]:
         done = stage(spark, docs, small)
         assert done.columns == docs.columns and 0 < done.count() <= docs.count(), name
+
+
+def test_language_stage_drops_what_the_network_cannot_tell(spark, small):
+    import corpus_pipeline
+
+    # Two made-up languages, and rows of letters that occur in both.
+    def made(letters):
+        return " ".join("".join(RNG.choice(list(letters), 5)) for _ in range(40))
+
+    rows = [(i, made("abcde") if i % 2 else made("fghij"), "xx" if i % 2 else "yy") for i in range(200)]
+    rows += [(1000 + i, made("abcdefghij"), None) for i in range(20)] + [(2000, "12 34", None), (2001, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, small).collect()}
+    assert len([i for i in got if i < 200]) >= 195 and len([i for i in got if i >= 1000]) <= 2
+    unlabelled = docs.where("doc_id >= 1000").selectExpr("doc_id", "text", "cast(null as string) lang")
+    assert corpus_pipeline.known_language(spark, unlabelled, small).count() == 20
