@@ -163,14 +163,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     common = settle(found.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key"))
     held = anchor_pairs(settle(found.join(common, "key", "left_semi")), width)
     # A pair of anchors asks until it lies in a known passage, and its document is new until the others have met it.
-    held = settle(held.withColumns({"asks": F.lit(True), "new": F.lit(True)}))
+    held = stored(held.withColumns({"asks": F.lit(True), "new": F.lit(True)}))
     passages = docs.sparkSession.createDataFrame([], "doc_id long, start long, end long, n_words long, first_doc_id long")
     tried, count = None, 1
     while True:
         partners = settle(_partners(held, count))
         if partners.isEmpty():
             break
-        met = settle(held.join(partners, ["key"]))
+        met = stored(held.join(partners, ["key"]))
         pairs = met.where("asks").select(F.col("id").alias("a"), F.explode("partners").alias("b")).where("b < a").distinct()
         pairs = settle(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
@@ -178,7 +178,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         passages = passages.unionByName(more.drop("word"))
         spans = more.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("word", "n_words")).alias("spans"))
         inside = F.exists("spans", lambda s: (s["word"] <= F.col("lo")) & (F.col("hi") + SHINGLE <= s["word"] + s["n_words"]))
-        held = settle(met.join(spans, "id", "left").select(
+        held = stored(met.join(spans, "id", "left").select(
             "key", "id", "lo", "hi", (F.col("asks") & ~F.coalesce(inside, F.lit(False))).alias("asks"),
             (F.col("new") & ~F.array_contains("partners", F.col("id"))).alias("new")).where("asks or new"))
         count = min(8 * count, 64)
