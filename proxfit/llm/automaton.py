@@ -14,16 +14,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from proxfit.llm.chunks import ChunkEncoder, worker_value
-from proxfit.llm.frames import packed
+from proxfit.llm import chunks
+from proxfit.llm.chunks import ChunkEncoder, on_end, spelled
 
 
 class Automaton:
@@ -114,7 +110,8 @@ class AutomatonCodec:
         labels = {i: s for s, i in [*model["vocab"].items(), *self.added.items()]}
         self.labels = [labels.get(i, "") for i in range(max(labels) + 1)]
         self.words: dict[str, list[int]] = {}
-        self.encoder = ChunkEncoder(lambda new: [self._chunk(c) for c in new])
+        self.encoder = ChunkEncoder(lambda new: on_end([self._chunk(spelled(c)) for c in new]))
+        self.front = self.back = np.zeros(0, np.uint32)
 
     def _chunk(self, chunk: str) -> list[int]:
         ids: list[int] = []
@@ -132,34 +129,16 @@ class AutomatonCodec:
                 ids += self.words[word]
         return ids
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, texts: list[list[int]]) -> list[str]:
         """The labels of the arcs, joined by spaces, as a file without a decoder has it."""
-        return " ".join(map(self.labels.__getitem__, ids.tolist()))
+        return [" ".join(map(self.labels.__getitem__, ids)) for ids in texts]
 
 
 def encode_and_decode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Encode every whole text with the automaton of the file at ``path``, and decode the ids again.
 
-    Returns one row per input row: ``row`` (the input row as a struct), ``n_tokens``, ``ids``
-    (little-endian unsigned 32-bit integers, binary) and ``decoded``. A null text counts as empty
-    and has no ids. The file must split texts at white space, have a word-end mark or a byte-level
-    vocabulary, and no decoder. Each worker reads it once.
+    Returns what :func:`proxfit.llm.chunks.encode_and_decode` does. A null or empty text has no
+    ids. The file must split texts at white space, have a word-end mark or a byte-level vocabulary,
+    and no decoder. Each worker reads it once.
     """
-    source = packed(docs, text=F.coalesce(docs[f"`{text}`"], F.lit("")))
-    row_type = source.schema["row"].dataType
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_value(f"automaton {path}", lambda: AutomatonCodec(path))
-        for batch in batches:
-            for first, ids, counts in codec.encoder(batch.column("text").to_pylist()):
-                ends = np.cumsum(counts)
-                own = [ids[e - n : e] for e, n in zip(ends, counts)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(first, len(own)), pa.array(counts, pa.int64()),
-                     pa.array([x.astype("<u4").tobytes() for x in own], pa.binary()),
-                     pa.array(map(codec.decode, own), pa.string())],
-                    names=["row", "n_tokens", "ids", "decoded"])
-
-    schema = T.StructType([T.StructField("row", row_type), T.StructField("n_tokens", T.LongType()),
-                           T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
-    return source.mapInArrow(run, schema)
+    return chunks.encode_and_decode(docs, f"automaton {path}", lambda: AutomatonCodec(path), text)

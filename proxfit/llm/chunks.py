@@ -1,8 +1,10 @@
-"""Encoding many texts with a cache of the chunks between spaces.
+"""Encoding many texts with a table of their distinct chunks.
 
 A tokenizer that splits texts at white space gives a chunk the same ids wherever it stands. Most
-chunks of natural text repeat, so only new ones are handed to the tokenizer, and the ids of a
-text are gathered from the cache with NumPy. This runs inside tasks; Spark deals out the texts.
+chunks of natural text repeat. So a batch of texts is cut at its spaces, each distinct chunk is
+looked up once, only new ones are handed to the tokenizer, and the ids are joined back to the
+texts by position. Arrow cuts and counts, NumPy joins; all of it runs inside tasks, to which Spark
+deals out the texts.
 """
 
 from __future__ import annotations
@@ -11,115 +13,161 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterator
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
-
-# A chunk starts at a space that follows another character than white space.
-CHUNK_START = re.compile(r"(?<=\S)(?= )")
-LATE_SPACE = re.compile(r"\s ")
-# A full stop or comma after a letter is a chunk of its own, so that "end" and "end." share their ids.
-STOP = re.compile(r"(?<=[^\W\d_])([.,]) ")
-# Marks a chunk that has no space in front; no valid text holds this character.
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from proxfit.llm.frames import packed
+
+# Texts are cut at each space, except one at the start or after white space or U+2581, the mark
+# that some tokenizers use for a space. Such spaces belong to the chunk around them.
+HELD_SPACE = re.compile(r"(?:^|(?<=[\s\u2581])) ")
+HAS_HELD = (r"^ |[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+            r"\x{205f}\x{2581}\x{3000}] |\x{fdd0}")
+# How a held space is written while a text is cut, and U+FDD0 itself where a text has it.
+HOLD, LITERAL = "\ufdd0\ufdd2", "\ufdd0\ufdd1"
+CUT = re.compile(r"(?<=[^\s\u2581])(?= )")
+# Marks a chunk that begins a text, so that no space stands in front; no valid text holds these characters.
 BARE = "\ud800"
-# A text is cut into chunks by pieces of about so many characters, which bounds memory.
-PIECE = 1 << 20
-
-
-def chunks(text: str) -> list[str]:
-    """``text`` cut before every space that follows a character other than white space.
-
-    The space that begins a chunk is left out; chunks without one are marked with ``BARE``.
-    """
-    if LATE_SPACE.search(text):
-        parts = CHUNK_START.split(text)
-        return [BARE + parts[0], *[p[1:] for p in parts[1:]]]
-    parts = STOP.sub(f" {BARE}\\1 ", text).split(" ")
-    parts[0] = BARE + parts[0]
-    return parts
+# Marks a full stop or comma that ends a chunk after a plain letter.
+STOP = "\ud801"
+STOPPED = re.compile(r".*[A-Za-z][.,]", re.S)
+# Texts are taken together up to so many bytes, and longer ones are cut, which bounds memory.
+PIECE = 1 << 22
 
 
 def spelled(chunk: str) -> str:
     """The characters that ``chunk`` stands for."""
-    return chunk[1:] if chunk[:1] == BARE else " " + chunk
+    if "\ufdd0" in chunk:
+        chunk = chunk.replace(HOLD, " ").replace(LITERAL, "\ufdd0")
+    return chunk[1:] if chunk[:1] in (BARE, STOP) else " " + chunk
+
+
+def _held(text: str) -> str:
+    return HELD_SPACE.sub(HOLD, text.replace("\ufdd0", LITERAL))
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
-    """``text`` in pieces of about ``size`` characters that end where a chunk ends."""
+    """``text`` in pieces of about ``size`` characters that end where a chunk ends; the space between two is left out."""
     start = 0
     while len(text) - start > size:
-        cut = CHUNK_START.search(text, start + size)
+        cut = CUT.search(text, start + size)
         if cut is None:
             break
         yield text[start : cut.start()]
-        start = cut.start()
+        start = cut.start() + 1
     yield text[start:]
 
 
-class ChunkEncoder:
-    """Ids of texts from ``encode``, which maps a list of new chunks to their lists of ids.
+def on_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``lists`` on end, and how many each has."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, lengths.sum()), lengths
 
-    The cache is emptied when it holds more than ``limit`` chunks, which bounds its memory and
-    does not change any id.
-    """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 700_000):
-        self.encode, self.limit = encode, limit
-        self._clear()
+class Bank:
+    """The ids of many chunks on end, with the place of each chunk."""
 
-    def _clear(self) -> None:
+    def __init__(self) -> None:
         self.known: dict[str, int] = {}
-        self.bank = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)  # where a chunk's ids end in the bank; entry 0 is 0
+        self.ids = np.zeros(1 << 16, np.uint32)
+        self.ends = np.zeros(1 << 14, np.int64)  # where a chunk's ids end; entry 0 is 0
 
-    def _learn(self, new: list[str]) -> None:
-        ids = self.encode([spelled(c) for c in new])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    def add(self, new: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         n = len(self.known)
-        start = self.ends[n]
+        start, end = self.ends[n], self.ends[n] + len(ids)
         while n + len(new) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        while end > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ends[n + 1 : n + 1 + len(new)] = start + np.cumsum(lengths)
-        end = self.ends[n + len(new)]
-        while end > len(self.bank):
-            self.bank = np.concatenate([self.bank, np.zeros_like(self.bank)])
-        self.bank[start:end] = np.fromiter((i for x in ids for i in x), np.uint32, end - start)
+        self.ids[start:end] = ids
         self.known.update(zip(new, range(n, n + len(new))))
 
-    def _piece(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts on end, and how many each has."""
-        cut = [chunks(t) if t else [] for t in texts]
-        flat = [c for t in cut for c in t]
-        if len(self.known) > self.limit:
-            self._clear()
-        if new := list(set(flat).difference(self.known)):
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+    def take(self, wanted: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known chunks on end, and how many each has."""
+        return self.at(np.fromiter(map(self.known.__getitem__, wanted), np.int64, len(wanted)))
+
+    def at(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`take` for the numbers of chunks."""
         starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.bank[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, cut)])]
-        return ids, np.diff(bounds)
-
-    def __call__(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For runs of texts: index of the first, their ids on end, and how many ids each has."""
-        first, batch, size = 0, [], 0
-        for at, text in enumerate(texts):
-            if len(text) > PIECE:
-                if batch:
-                    yield first, *self._piece(batch)
-                parts = [self._piece([p])[0] for p in pieces(text)]
-                yield at, (ids := np.concatenate(parts)), np.array([len(ids)])
-                first, batch, size = at + 1, [], 0
+        before = np.cumsum(lengths) - lengths
+        total = int(lengths.sum())
+        return self.ids[np.arange(total) + np.repeat(starts - before, lengths)], lengths
+
+
+class ChunkEncoder:
+    """Ids of texts from ``encode``, which maps a list of new chunks to all their ids on end and how many each has.
+
+    Chunks are kept in a young and an old bank. A chunk that is met again moves to the young one.
+    When that holds ``limit`` chunks it becomes the old one, and what was not met since goes. This
+    bounds memory and does not change any id. With ``stops`` a full stop or comma that ends a chunk
+    after a plain letter is encoded apart, so that "end" and "end." share their ids. With ``spaced``
+    texts are encoded with a space put in front of each.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000, stops: bool = True,
+                 spaced: bool = False):
+        self.encode, self.limit, self.stops, self.spaced = encode, limit, stops, spaced
+        self.young, self.old = Bank(), Bank()
+
+    def _learn(self, missing: set[str]) -> None:
+        """Take chunks over from the old bank, and encode the others."""
+        again = [c for c in missing if c in self.old.known]
+        self.young.add(again, *self.old.take(again))
+        if new := list(missing.difference(again)):
+            self.young.add(new, *self.encode(new))
+
+    def _know(self, wanted: set[str]) -> None:
+        """See to it that the young bank holds all ``wanted`` chunks."""
+        if len(self.young.known) > self.limit:
+            self.young, self.old = Bank(), self.young
+        missing = wanted.difference(self.young.known)
+        ended = [c for c in missing if c[-1:] in (".", ",") and STOPPED.fullmatch(c)] if self.stops else []
+        parts = {c[:-1] for c in ended} | ({STOP + ".", STOP + ","} if ended else set())
+        self._learn(missing.difference(ended).union(parts.difference(self.young.known)))
+        if ended:
+            ids, lengths = self.young.take([x for c in ended for x in (c[:-1], STOP + c[-1])])
+            self.young.add(ended, ids, lengths.reshape(-1, 2).sum(1))
+
+    def _piece(self, texts: pa.Array, bare: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts on end, and how many each has. Without ``bare`` a space stood before each text."""
+        if pc.any(held := pc.match_substring_regex(texts, HAS_HELD)).as_py():
+            texts = pa.array([_held(t) if h else t for t, h in zip(texts.to_pylist(), held.to_pylist())], texts.type)
+        cut = pc.split_pattern(texts, " ")
+        chunks = cut.flatten().dictionary_encode()
+        codes = chunks.indices.to_numpy().astype(np.int64)
+        names = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
+        if bare:  # the first chunk of a text has a name of its own
+            first, codes[starts[:-1]] = np.unique(codes[starts[:-1]], return_inverse=True)
+            codes[starts[:-1]] += len(names)
+            names += [BARE + names[c] for c in first]
+        self._know(set(names))
+        at = np.fromiter(map(self.young.known.__getitem__, names), np.int64, len(names))[codes]
+        ids, lengths = self.young.at(at)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[starts])
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For runs of texts, none of them null: index of the first, their ids on end, and how many ids each has."""
+        sizes, start = pc.binary_length(texts).to_numpy().astype(np.int64), 0
+        ends = np.cumsum(sizes)
+        while start < len(texts):
+            if sizes[start] > PIECE:
+                parts = [self._piece(pa.array([p]), not (i or self.spaced))[0] for i, p in enumerate(pieces(texts[start].as_py()))]
+                yield start, (ids := np.concatenate(parts)), np.array([len(ids)])
+                start += 1
                 continue
-            batch.append(text)
-            size += len(text)
-            if size > PIECE:
-                yield first, *self._piece(batch)
-                first, batch, size = at + 1, [], 0
-        if batch:
-            yield first, *self._piece(batch)
+            before = ends[start] - sizes[start]
+            end = start + max(1, int(np.searchsorted(ends[start:], before + PIECE, side="right")))
+            yield start, *self._piece(texts.slice(start, end - start), not self.spaced)
+            start = end
 
 
 def worker_value(key: str, make: Callable[[], object]):
@@ -134,18 +182,63 @@ def worker_value(key: str, make: Callable[[], object]):
     return held[key]
 
 
-def library_encoder(path: str) -> ChunkEncoder:
-    """An encoder with the ``tokenizers`` file at ``path``, kept for the life of the Python worker.
+def library_encode(path: str, special_as_text: bool = False) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """The ids of chunks with the ``tokenizers`` file at ``path``, as :class:`ChunkEncoder` wants them.
 
-    The file's truncation and padding are not used, and no special tokens are added.
+    The file's truncation and padding are not used, and no special tokens are added. With
+    ``special_as_text`` the strings of special tokens are plain text where a chunk holds them.
     """
-    def make() -> ChunkEncoder:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        from tokenizers import Tokenizer
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(path)
+    whole.no_truncation()
+    whole.no_padding()
+    whole.encode_special_tokens = special_as_text
+    model = whole.model
+    # How the file's rules write a word of plain letters; the model alone then gives its ids, in a third of the time.
+    sample = whole.normalizer.normalize_str(" Ab") if whole.normalizer else " Ab"
+    words = [w for w, _ in whole.pre_tokenizer.pre_tokenize_str(sample)] if whole.pre_tokenizer else []
+    known = len(words) == 1 and words[0][-2:] in ("Ab", "ab")
+    front, lower = (words[0][:-2], words[0][-2:] == "ab") if known else ("", False)
+
+    def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = [known and c.isascii() and c.isalpha() for c in new]
+        rest = iter(whole.encode_batch_fast([spelled(c) for c, p in zip(new, plain) if not p], add_special_tokens=False))
+        return on_end([[t.id for t in model.tokenize(front + (c.lower() if lower else c))] if p else next(rest).ids
+                       for c, p in zip(new, plain)])
 
-        model = Tokenizer.from_file(path)
-        model.no_truncation()
-        model.no_padding()
-        return ChunkEncoder(lambda new: [e.ids for e in model.encode_batch_fast(new, add_special_tokens=False)])
+    return encode
 
-    return worker_value(f"library {path}", make)
+
+def library_encoder(path: str) -> ChunkEncoder:
+    """An encoder with the ``tokenizers`` file at ``path``, kept for the life of the Python worker."""
+    return worker_value(f"library {path}", lambda: ChunkEncoder(library_encode(path)))
+
+
+def encode_and_decode(docs: DataFrame, key: str, make: Callable[[], object], text: str = "text") -> DataFrame:
+    """Encode every whole text with the codec that ``make`` returns, and decode the ids again.
+
+    A codec has an ``encoder`` (a :class:`ChunkEncoder`), the ids ``front`` and ``back`` that stand
+    around those of a text, and ``decode``, which maps lists of ids to texts. It is made once for
+    ``key`` in each worker. Returns one row per input row: ``row`` (the input row as a struct),
+    ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers, binary) and ``decoded``. A null
+    text counts as empty.
+    """
+    source = packed(docs, text=F.coalesce(docs[f"`{text}`"], F.lit("")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = worker_value(key, make)
+        for batch in batches:
+            for first, ids, counts in codec.encoder(batch.column("text")):
+                ends = np.cumsum(counts)
+                own = [np.concatenate([codec.front, ids[e - n : e], codec.back]).astype("<u4") for e, n in zip(ends, counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(first, len(own)), pa.array(map(len, own), pa.int64()),
+                     pa.array([x.tobytes() for x in own], pa.binary()),
+                     pa.array(codec.decode([x.tolist() for x in own]), pa.string())],
+                    names=["row", "n_tokens", "ids", "decoded"])
+
+    return source.mapInArrow(run, T.StructType([
+        source.schema["row"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()),
+        T.StructField("decoded", T.StringType())]))

@@ -8,7 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxfit.llm import automaton, language, lines, nearcopies, neighbours, packing, passages, tokenfile, urls, vectorgraph
+from proxfit.llm import (
+    alignment,
+    automaton,
+    language,
+    lines,
+    nearcopies,
+    neighbours,
+    packing,
+    passages,
+    tokenfile,
+    urls,
+    vectorgraph,
+    wordpieces,
+)
 from proxfit.llm.frames import shared_dir
 
 
@@ -61,6 +74,20 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them, as digests."""
+    done = wordpieces.encode_and_decode(table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"))
+    return done.select("row.doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their links are in the corpus."""
+    done = alignment.align_tokens(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return done.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens: one row per piece."""
     done = packing.pack_documents(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), length=2048)

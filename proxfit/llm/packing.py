@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from proxfit.llm.chunks import library_encoder
-from proxfit.llm.frames import packed, stored
+from proxfit.llm.frames import stored
 
 HASHED, DIMS, BITS = 64, 3, 16
 
@@ -66,7 +66,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", length:
                    end_id: int = 1) -> DataFrame:
     """Cut documents into pieces and lay these into sequences of at most ``length`` tokens.
 
-    Returns one row per piece: ``row`` (the input row as a struct), ``start`` (the document's ids
+    Returns one row per piece: ``row`` (the input row without its
+    text as a struct), ``start`` (the document's ids
     before the piece), ``length``, ``ids`` (binary, little-endian unsigned 32-bit), ``doc_tokens``
     (ids of the document with its end id), ``sequence_id`` and ``offset`` (the place in the
     sequence, without gaps). ``tokenizer`` is the path of a ``tokenizers`` file that splits texts
@@ -75,13 +76,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", length:
     Every sequence is full, except that what is left at the end of a partition is laid into
     sequences whose lengths are powers of two. These need no padding when batched by length.
     """
-    source = packed(docs, text=F.coalesce(docs[f"`{text}`"], F.lit("")))
+    # The text itself goes no further than the tokenizer.
+    source = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text] or [F.lit(None).cast("string").alias(text)]).alias("row"),
+                         F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
     row = source.schema["row"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer)
         for batch in batches:
-            for first, ids, counts in encoder(batch.column("text").to_pylist()):
+            for first, ids, counts in encoder(batch.column("text")):
                 ends = np.cumsum(counts)
                 own = [np.append(ids[e - n : e], end_id).astype("<u4").tobytes() for e, n in zip(ends, counts)]
                 yield pa.RecordBatch.from_arrays(

@@ -120,7 +120,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "do
 
         for batch in batches:
             ids_of = batch.column("doc_id").to_pylist()
-            for first, ids, counts in encoder(batch.column("text").to_pylist()):
+            for first, ids, counts in encoder(batch.column("text")):
                 held.append(np.insert(ids, np.cumsum(counts), end_id))
                 lengths.append(counts + 1)
                 doc_ids.append(ids_of[first : first + len(counts)])
