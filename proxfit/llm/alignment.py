@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,23 +115,24 @@ class Aligner:
                         for i, p in ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))]
         self.lengths = [np.array([len(x) for x in table], np.int64) for table in (self.bytes_a, self.bytes_b)]
         self.names = [f"{i}{end}" for i in range(max(map(len, self.lengths))) for end in (",", ",", "|", ";")]
-        self.encoder = ChunkEncoder(self.encode, limit=300_000, stops=stops_apart(model), spaced=True)
+        self.encoder = ChunkEncoder(self.encode, limit=300_000, stops=stops_apart(model), spaced=True, piece=1 << 20)
 
     def encode(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        chunks = [spelled(c).encode() for c in new]
-        sides = []
-        for encode, lengths in zip((self.a, self.b), self.lengths):
-            ids, counts = encode(new)
-            sides.append((ids, counts, lengths[ids], np.concatenate([[0], np.cumsum(counts)])))
-        (a, n_a, len_a, at_a), (b, n_b, len_b, at_b) = sides
-        listed_a, listed_b = a.tolist(), b.tolist()
-        good = np.array([c == b"".join(map(self.bytes_a.__getitem__, listed_a[i:j]))
-                         and c == b"".join(map(self.bytes_b.__getitem__, listed_b[k:m]))
-                         for c, i, j, k, m in zip(chunks, at_a, at_a[1:], at_b, at_b[1:])], bool)
+        chunks = [spelled(c) for c in new]
+        (a, n_a), (b, n_b) = self.a(new), self.b(new)
+        len_a, len_b = self.lengths[0][a], self.lengths[1][b]
+        at_a, at_b = (np.concatenate([[0], np.cumsum(n)]) for n in (n_a, n_b))
+        sizes = np.fromiter((len(c) if c.isascii() else len(c.encode()) for c in chunks), np.int64, len(chunks))
+        good = np.ones(len(chunks), bool)
+        for lengths, at in ((len_a, at_a), (len_b, at_b)):
+            good &= np.diff(np.concatenate([[0], np.cumsum(lengths)])[at]) == sizes
+        for i in [i for i, c in enumerate(chunks) if not c.isascii()]:  # plain characters are never changed for others
+            for table, ids, at in ((self.bytes_a, a, at_a), (self.bytes_b, b, at_b)):
+                good[i] &= b"".join(map(table.__getitem__, ids[at[i] : at[i + 1]].tolist())) == chunks[i].encode()
         keep_a, keep_b = np.repeat(good, n_a), np.repeat(good, n_b)
         a, len_a, b, len_b = a[keep_a], len_a[keep_a], b[keep_b], len_b[keep_b]
         stream, ends = aligned(a, np.cumsum(len_a), b, np.cumsum(len_b))
-        sizes = np.where(good, [len(c) for c in chunks], 0)
+        sizes = np.where(good, sizes, 0)
         counts = np.diff(np.concatenate([[0], np.searchsorted(ends, np.cumsum(sizes), side="right")]))
         counts = np.where(good, counts, 1)
         out = np.full(int(counts.sum()), BROKEN, np.uint32)
@@ -164,24 +166,26 @@ def _add_up(docs: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
     return keys // n_b // n_a, keys // n_b % n_a, keys % n_b, times
 
 
-def _streams(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows with their streams on end and the length of each; a text whose tokens do not spell it has none."""
+def _spelled_streams(texts: pa.Array, aligner: Aligner) -> Iterator[tuple[int, list[bytes]]]:
+    """For runs of texts, the index of the first and their streams; a text that its tokens do not spell has none."""
+    for first, stream, counts in aligner.encoder(texts):
+        own = np.split(stream, np.cumsum(counts)[:-1])
+        empty = pc.equal(texts.slice(first, len(own)), "").to_pylist()
+        yield first, [b"" if none or (x == BROKEN).any() else x.astype("<u4").tobytes() for x, none in zip(own, empty)]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with their streams on end and the length of each."""
     for batch in batches:
-        if "stream" in batch.schema.names:
-            held = [np.frombuffer(x, np.uint32) for x in batch.column("stream").to_pylist()]
-            runs = [(0, np.concatenate([NOTHING, *held]), np.array([len(x) for x in held], np.int64))] if held else []
-        else:
-            runs = aligner.encoder(batch.column("text"))
-        for first, stream, counts in runs:
-            rows, doc = batch.slice(first, len(counts)), np.repeat(np.arange(len(counts)), counts)
-            bad = np.bincount(doc[stream == BROKEN], minlength=len(counts)) > 0
-            if "text" in batch.schema.names:
-                bad |= np.array([t == "" for t in rows.column("text").to_pylist()])
-            yield rows, stream[~bad[doc]], np.where(bad, 0, counts)
+        counts = pc.binary_length(batch.column("stream")).to_numpy().astype(np.int64) // 4
+        run = np.cumsum(counts) >> 20  # about a million tokens at a time, which bounds memory
+        for first, end in zip(starts := np.flatnonzero(np.diff(run, prepend=-1)).tolist(), [*starts[1:], len(counts)]):
+            rows = batch.slice(first, end - first)
+            yield rows, np.frombuffer(b"".join(rows.column("stream").to_pylist()), "<u4"), counts[first:end]
 
 
 def _long_streams(docs: DataFrame, make) -> DataFrame:
-    """(row, key, stream) of long texts (row, key, text): ranges are encoded by tasks of their own and joined as a tree."""
+    """(row, stream) of long texts (row, key, text): ranges are encoded by tasks of their own and joined as a tree."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
@@ -221,7 +225,7 @@ def _long_streams(docs: DataFrame, make) -> DataFrame:
     while (fragments.agg(F.max("part")).first()[0] or 0) > 0:
         fragments = settle(fragments.groupBy("key", F.expr(f"part div {FAN_IN}").alias("above")).applyInArrow(join, schema))
     return docs.select("row", F.col("key").alias("of")).join(
-        fragments.mapInArrow(finish, "key long, stream binary"), F.col("of") == F.col("key")).select("row", "key", "stream")
+        fragments.mapInArrow(finish, "key long, stream binary"), F.col("of") == F.col("key")).select("row", "stream")
 
 
 def align_tokens(docs: DataFrame, byte_level: str, marked: str, text: str = "text", most_pairs: int = 8_000_000) -> DataFrame:
@@ -242,20 +246,25 @@ def align_tokens(docs: DataFrame, byte_level: str, marked: str, text: str = "tex
     source = docs.select(F.struct(*others).alias("row"), F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
     is_long = F.length("text") > RANGE
     make = lambda: worker_value(f"aligner {byte_level} {marked}", lambda: Aligner(byte_level, marked))
-    long = settle(source.where(is_long)).withColumn("key", -1 - F.monotonically_increasing_id())
-    long = settle(_long_streams(long, make))
-    short = source.where(~is_long).withColumn("key", F.lit(0).cast("long"))
 
-    def everywhere(run, schema) -> DataFrame:
-        return short.mapInArrow(run, schema).unionByName(long.mapInArrow(run, schema))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, streams in _spelled_streams(batch.column("text"), make()):
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, len(streams)), pa.array(streams, pa.binary())],
+                                                 names=["row", "stream"])
+
+    row = source.schema["row"]
+    short = source.where(~is_long).mapInArrow(encode, T.StructType([row, T.StructField("stream", T.BinaryType())]))
+    long = settle(source.where(is_long)).withColumn("key", F.monotonically_increasing_id())
+    streams = stored(short.unionByName(_long_streams(long, make))).withColumn("key", F.monotonically_increasing_id())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, stream, counts in _streams(batches, make()):
+        for rows, stream, counts in _runs(batches):
             _, a, b, _ = _add_up(*pairs(stream, np.repeat(np.arange(len(rows)), counts)))
             _, a, b, n = _add_up(np.zeros_like(a), a, b)  # each document counts once
             yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (a, b, n)], names=["a", "b", "n"])
 
-    found = stored(everywhere(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")))
+    found = stored(streams.select("stream").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")))
     most = found.groupBy("a").agg(F.max("n").alias("most"))  # at most one row for each id
     known = found.join(most, "a").select("a", "b", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
     small = found.count() <= most_pairs
@@ -263,12 +272,10 @@ def align_tokens(docs: DataFrame, byte_level: str, marked: str, text: str = "tex
         table = known.orderBy("a", "b").toArrow()
         a, b, n, best = (table[c].to_numpy() for c in ("a", "b", "n", "best"))
         sent = docs.sparkSession.sparkContext.broadcast((a << 32 | b, n.astype(np.uint32 if n.max(initial=0) < 2**32 else np.uint64), best.astype(bool)))
-    else:
-        short = stored(short.withColumn("key", F.monotonically_increasing_id()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = make()
-        for rows, stream, counts in _streams(batches, aligner):
+        names_of = make().names
+        for rows, stream, counts in _runs(batches):
             size, doc = len(rows), np.repeat(np.arange(len(rows)), counts)
             total = lambda mark: np.bincount(doc[mark], minlength=size)
             of, a, b = pairs(stream, doc)
@@ -279,7 +286,7 @@ def align_tokens(docs: DataFrame, byte_level: str, marked: str, text: str = "tex
                 n_best = np.bincount(of[sent.value[2][at][back]], minlength=size)
                 ends = np.concatenate([[0], np.cumsum(sent.value[1][at].astype(np.int64)[back])])
                 count_sum = np.diff(ends[np.searchsorted(of, np.arange(size + 1))])
-            names = list(map(aligner.names.__getitem__, ((stream >> 2) * 4 + (stream & 1) + (stream & 2)).tolist()))
+            names = list(map(names_of.__getitem__, ((stream >> 2) * 4 + (stream & 1) + (stream & 2)).tolist()))
             bounds = np.concatenate([[0], np.cumsum(counts)]).tolist()
             groups = ["".join(names[i:j])[:-1] for i, j in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -287,19 +294,19 @@ def align_tokens(docs: DataFrame, byte_level: str, marked: str, text: str = "tex
                     total(stream & 1 == 0), total(stream & 1 == 1), total(stream & 3 == 3), np.bincount(of, minlength=size),
                     n_best, count_sum)], pa.array(groups, pa.string())], names=[f.name for f in schema.fields])
 
-    schema = T.StructType([source.schema["row"], *[T.StructField(c, T.LongType()) for c in (
+    schema = T.StructType([row, *[T.StructField(c, T.LongType()) for c in (
         "key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")], T.StructField("groups", T.StringType())])
-    measured = everywhere(measure, schema)
+    measured = streams.mapInArrow(measure, schema)
     if small:
         return measured.drop("key")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, stream, counts in _streams(batches, make()):
+        for rows, stream, counts in _runs(batches):
             of, a, b, times = _add_up(*pairs(stream, np.repeat(np.arange(len(rows)), counts)))
             yield pa.RecordBatch.from_arrays([rows.column("key").take(pa.array(of)), *[pa.array(x.astype(np.int64)) for x in (a, b, times)]],
                                              names=["key", "a", "b", "times"])
 
-    sums = everywhere(links, "key long, a long, b long, times long").join(known, ["a", "b"]).groupBy("key").agg(
+    sums = streams.select("key", "stream").mapInArrow(links, "key long, a long, b long, times long").join(known, ["a", "b"]).groupBy("key").agg(
         F.sum(F.col("best") * F.col("times")).alias("n_best"), F.sum(F.col("n") * F.col("times")).alias("count_sum"))
     found = measured.drop("n_best", "count_sum").join(sums, "key", "left").drop("key")
     return found.na.fill(0, ["n_best", "count_sum"])

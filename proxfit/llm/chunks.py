@@ -38,7 +38,7 @@ BARE = "\ud800"
 # Marks a full stop or comma that ends a chunk after a plain letter.
 STOP = "\ud801"
 STOPPED = re.compile(r".*[A-Za-z][.,]", re.S)
-# Texts are taken together up to so many bytes, and longer ones are cut, which bounds memory.
+# Bytes of text that are encoded together.
 PIECE = 1 << 22
 
 
@@ -109,12 +109,13 @@ class ChunkEncoder:
     When that holds ``limit`` chunks it becomes the old one, and what was not met since goes. This
     bounds memory and does not change any id. With ``stops`` a full stop or comma that ends a chunk
     after a plain letter is encoded apart, so that "end" and "end." share their ids. With ``spaced``
-    texts are encoded with a space put in front of each.
+    texts are encoded with a space put in front of each. Texts are taken together up to ``piece``
+    bytes, and longer ones are cut, which also bounds memory.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000, stops: bool = True,
-                 spaced: bool = False):
-        self.encode, self.limit, self.stops, self.spaced = encode, limit, stops, spaced
+                 spaced: bool = False, piece: int = PIECE):
+        self.encode, self.limit, self.stops, self.spaced, self.piece = encode, limit, stops, spaced, piece
         self.young, self.old = Bank(), Bank()
 
     def _learn(self, missing: set[str]) -> None:
@@ -159,13 +160,13 @@ class ChunkEncoder:
         sizes, start = pc.binary_length(texts).to_numpy().astype(np.int64), 0
         ends = np.cumsum(sizes)
         while start < len(texts):
-            if sizes[start] > PIECE:
-                parts = [self._piece(pa.array([p]), not (i or self.spaced))[0] for i, p in enumerate(pieces(texts[start].as_py()))]
+            if sizes[start] > self.piece:
+                parts = [self._piece(pa.array([p]), not (i or self.spaced))[0] for i, p in enumerate(pieces(texts[start].as_py(), self.piece))]
                 yield start, (ids := np.concatenate(parts)), np.array([len(ids)])
                 start += 1
                 continue
             before = ends[start] - sizes[start]
-            end = start + max(1, int(np.searchsorted(ends[start:], before + PIECE, side="right")))
+            end = start + max(1, int(np.searchsorted(ends[start:], before + self.piece, side="right")))
             yield start, *self._piece(texts.slice(start, end - start), not self.spaced)
             start = end
 

@@ -29,6 +29,9 @@ def load_model(path: str):
         raise ValueError(f"{path} has pieces that cross a space")
     if model.encode("a  b ") != [*model.encode("a"), *model.encode(" b"), model.piece_to_id(MARK)]:
         raise ValueError(f"{path} changes white space")
+    plain = "".join(map(chr, range(128)))
+    if model.decode(model.encode(plain)) != plain:
+        raise ValueError(f"{path} changes plain characters")
     return model
 
 
