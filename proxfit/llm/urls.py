@@ -51,7 +51,7 @@ def _posterior(groups: DataFrame) -> DataFrame:
     """Add ``a`` and ``b`` of the beta posterior to groups with ``n`` outcomes, ``good`` ones and the prior ``mean``."""
     m, n = F.col("mean"), F.col("n")
     # E(good - n m)^2 = n m (1 - m) (1 + (n - 1) r), with r = 1 / (strength + 1)
-    excess = F.sum((F.col("good") - n * m) ** 2 / (m * (1 - m)) - n) / F.sum(n * (n - 1))
+    excess = F.try_divide(F.sum(F.try_divide((F.col("good") - n * m) ** 2, m * (1 - m)) - n), F.sum(n * (n - 1)))
     r = groups.agg(excess.alias("r")).first()["r"] or 0.0
     strength = 1 / min(max(r, 1e-3), 0.9) - 1
     return groups.withColumn("a", m * strength + F.col("good")).withColumn("b", (1 - m) * strength + n - F.col("good"))
