@@ -30,6 +30,10 @@ class Loss:
     def pointwise(self, m: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raise NotImplementedError
 
+    def curvature(self, m: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The second derivative of each row's loss in the margin."""
+        raise NotImplementedError(f"{self.name} has no curvature")
+
     def batch(self, A: np.ndarray, b: np.ndarray, w: np.ndarray) -> tuple[float, np.ndarray]:
         m = A @ w
         loss, slope = self.pointwise(m, b)
@@ -65,6 +69,9 @@ class Logistic(Loss):
     def pointwise(self, m, b):
         return log1p_exp(m) - b * m, sigmoid(m) - b
 
+    def curvature(self, m, b):
+        return sigmoid(m) * sigmoid(-m)
+
     def columns(self, margin, target):
         loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin
         return loss, sigmoid_column(margin) - target
@@ -79,6 +86,9 @@ class LeastSquares(Loss):
         r = m - b
         return 0.5 * r * r, r
 
+    def curvature(self, m, b):
+        return np.ones_like(m)
+
     def columns(self, margin, target):
         r = margin - target
         return 0.5 * r * r, r
@@ -179,11 +189,10 @@ class Multinomial(Loss):
         self.n_classes = int(n_classes)
         self.blocks = self.n_classes - 1
 
-    def batch(self, A, b, w):
-        d = A.shape[1]
-        W = w.reshape(self.blocks, d)
-        M = np.zeros((A.shape[0], self.n_classes))
-        M[:, 1:] = A @ W.T
+    def pointwise(self, m, b):
+        """Losses and slopes of rows from their margins, n × (K − 1)."""
+        M = np.zeros((len(m), self.n_classes))
+        M[:, 1:] = m
         top = M.max(axis=1, keepdims=True)
         E = np.exp(M - top)
         total = E.sum(axis=1, keepdims=True)
@@ -192,7 +201,11 @@ class Multinomial(Loss):
         loss = lse - M[np.arange(len(cls)), cls]
         P = E / total
         P[np.arange(len(cls)), cls] -= 1.0
-        return float(loss.sum()), (P[:, 1:].T @ A).ravel()
+        return loss, P[:, 1:]
+
+    def batch(self, A, b, w):
+        loss, slopes = self.pointwise(A @ w.reshape(self.blocks, -1).T, b)
+        return float(loss.sum()), (slopes.T @ A).ravel()
 
     def margins_columns(self, features: Column, blocks: list[Column]) -> list[Column]:
         return [F.lit(0.0)] + [dot_column(features, wk) for wk in blocks]

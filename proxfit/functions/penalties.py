@@ -23,6 +23,10 @@ class Penalty:
     def value(self, w: np.ndarray, reg: float) -> float:
         raise NotImplementedError
 
+    def at(self, positions: np.ndarray) -> Penalty:
+        """This penalty for some of the weights only. Penalties that differ by position override it."""
+        return self
+
     def __repr__(self) -> str:
         return f"{type(self).__name__}()"
 
@@ -43,6 +47,9 @@ class _Masked(Penalty):
     def __init__(self, penalized: np.ndarray | None = None):
         self.penalized = None if penalized is None else np.asarray(penalized, dtype=float)
 
+    def at(self, positions):
+        return self if self.penalized is None else type(self)(np.resize(self.penalized, positions.max(initial=-1) + 1)[positions])
+
     def _mask(self, w):
         if self.penalized is None:
             return 1.0
@@ -105,6 +112,9 @@ class Box(Penalty):
         inside = np.all((w >= self.lower) & (w <= self.upper))
         return 0.0 if inside else float("inf")
 
+    def at(self, positions):
+        return Box(self.lower[positions], self.upper[positions])
+
     def __repr__(self):
         return f"Box(lower={self.lower.tolist()}, upper={self.upper.tolist()})"
 

@@ -22,6 +22,7 @@ from proxfit.ml import ProximalTrainer
 from proxfit.operators import scoring
 from proxfit.operators.passes import loss_gradient_columns
 from proxfit.plans import batch, compare, sweeps
+from proxfit.plans.newton import fit_newton
 from proxfit.plans.resume import StateStore
 from proxfit.plans.solver import fit
 from proxfit.plans.training import (
@@ -34,6 +35,7 @@ from proxfit.plans.training import (
     run_setting,
     run_sparse,
     setting_parts,
+    sparse_pass,
 )
 from proxfit.sources import examples as ex
 from proxfit.sources import models as md
@@ -146,8 +148,6 @@ def sparse_loss_gradient(spark: SparkSession, folder: str, model_id: str = "spar
     One pass over the stored sparse rows; rows stay sparse and the gradient is merged from
     per-partition partials.
     """
-    from proxfit.plans.training import sparse_pass
-
     t = Tables(spark, folder)
     w = t.model(model_id, SPARSE_WEIGHTS)
     rows = sp.sparse_training_table(t.sparse_examples())
@@ -284,9 +284,13 @@ def fit_wide_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_sparse_lasso(spark: SparkSession, folder: str) -> DataFrame:
     """L1 logistic model on the sparse rows, λ = 0.002; only the non-zero weights are returned."""
-    run = run_sparse(Tables(spark, folder), Logistic(), L1(), default_options(reg=0.002, tol=1e-9, max_iter=5000, restart="composite"),
-                     job="fit_sparse_lasso")
-    return _weights(spark, run.result.weights).where(F.col("weight") != 0.0)
+    rows = sp.sparse_training_table(Tables(spark, folder).sparse_examples())
+    try:
+        result = fit_newton(sparse_pass(rows), Logistic(), L1(), 0.002)
+    finally:
+        rows.unpersist()
+    result.write(spark, new_run_dir(spark, "fit_sparse_lasso"))
+    return _weights(spark, result.weights).where(F.col("weight") != 0.0)
 
 
 # ---------------------------------------------------------------- the solver and its options

@@ -87,7 +87,7 @@ def _fold_dense(loss: Loss, width: int):
                 totals[i] += part_loss
                 grads[i] += part_grad
             n += rb.num_rows
-        return totals, n, grads
+        return np.concatenate([totals, [n], *grads])
 
     return fold
 
@@ -97,29 +97,29 @@ def _fold_sparse(loss: Loss):
 
     def fold(batches, ws):
         totals, n, grads = [0.0] * len(ws), 0, [np.zeros_like(w) for w in ws]
-        size = len(ws[0])
         for rb in batches:
             if rb.num_rows == 0:
                 continue
             b = rb.column(0).to_numpy(zero_copy_only=False)
             rows, idx, vals = sparse_block(rb.column(1), rb.column(2))
             for i, w in enumerate(ws):
-                m = np.bincount(rows, weights=vals * w[idx], minlength=rb.num_rows)
-                row_loss, slope = loss.pointwise(m, b)
+                blocks = w.reshape(loss.blocks, -1)
+                m = np.stack([np.bincount(rows, weights=vals * wk[idx], minlength=rb.num_rows) for wk in blocks], axis=1)
+                row_loss, slope = loss.pointwise(m[:, 0] if loss.blocks == 1 else m, b)
                 totals[i] += float(row_loss.sum())
-                grads[i] += np.bincount(idx, weights=vals * slope[rows], minlength=size)
+                grads[i] += np.concatenate([np.bincount(idx, weights=vals * sk[rows], minlength=len(wk))
+                                            for sk, wk in zip(slope.reshape(rb.num_rows, -1).T, blocks)])
             n += rb.num_rows
-        return totals, n, grads
+        return np.concatenate([totals, [n], *grads])
 
     return fold
 
 
 def _partials(fold, weights: _Weights):
-    """A partition's loss sums, row count and gradient sums laid end to end, one row per slice."""
+    """A partition's sums laid end to end, one row per slice."""
 
     def run(batches):
-        totals, n, grads = fold(batches, weights.value())
-        flat = np.concatenate([totals, [n], *grads])
+        flat = fold(batches, weights.value())
         ends = np.append(np.arange(0, len(flat), SLICE), len(flat)).astype(np.int32)
         part = np.full(len(ends) - 1, TaskContext.get().partitionId(), np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -146,7 +146,8 @@ class Pass:
 
     ``layout`` is ``"dense"`` (columns target, features) or ``"sparse"`` (columns target,
     indices, vals); ``width`` is the number of feature positions. ``passes`` counts the scans
-    of the table made so far.
+    of the table made so far. Where the rows have a column ``part`` of small whole numbers, second-order
+    scans can leave parts out.
     """
 
     def __init__(self, rows: DataFrame, layout: str, width: int, n_rows: int | None = None):
@@ -155,7 +156,8 @@ class Pass:
         self.layout = layout
         self.width = int(width)
         cols = ["target", "features"] if layout == "dense" else ["target", "indices", "vals"]
-        self.rows = rows.select(*cols)
+        self.parted = "part" in rows.columns
+        self.rows = rows.select(*cols, *["part"] * self.parted)
         self.n_partitions = self.rows.rdd.getNumPartitions()
         self.n_rows = n_rows
         self.passes = 0
@@ -163,6 +165,26 @@ class Pass:
     def _merge_on_executors(self, n_values: int) -> bool:
         return self.n_partitions * n_values * 8 > COLLECT_BUDGET_BYTES
 
+    def sums(self, fold, held: list[np.ndarray], n_values: int) -> np.ndarray:
+        """One scan: ``fold(batches, held)`` gives each partition's sums, about ``n_values`` numbers, which are added up.
+
+        Where they are added up on executors, neighbouring partitions are folded by one task, so that what is
+        shuffled does not grow with the number of partitions.
+        """
+        sc, rows = self.rows.sparkSession.sparkContext, self.rows
+        weights = _Weights(sc, held)
+        try:
+            if merge := self._merge_on_executors(n_values):
+                rows = rows.coalesce(max(2, sc.defaultParallelism))
+            slices = rows.mapInArrow(_partials(fold, weights), _SLICES_SPARK)
+            if merge:
+                slices = slices.groupBy("slice").applyInArrow(_add_up, _SLICES_SPARK)
+            sums = pc.list_flatten(_add_up(slices.toArrow())["sums"]).to_numpy()
+        finally:
+            weights.release()
+        self.passes += 1
+        return sums
+
     def evaluate(self, w: np.ndarray, loss: Loss) -> tuple[float, np.ndarray, int]:
         """``(mean loss, mean gradient, rows)`` at ``w``; raises on an empty table."""
         return self.evaluate_many([w], loss)[0]
@@ -178,22 +200,8 @@ class Pass:
         for w in ws:
             if len(w) != size:
                 raise ValueError(f"{len(w)} weights given; the loss needs {loss.blocks} × {self.width}")
-        if self.layout == "dense":
-            fold = _fold_dense(loss, self.width)
-        else:
-            if isinstance(loss, Multinomial):
-                raise ValueError("sparse rows support losses of a single margin")
-            fold = _fold_sparse(loss)
-        sc = self.rows.sparkSession.sparkContext
-        weights = _Weights(sc, ws)
-        try:
-            slices = self.rows.mapInArrow(_partials(fold, weights), _SLICES_SPARK)
-            if self._merge_on_executors(size * len(ws)):
-                slices = slices.groupBy("slice").applyInArrow(_add_up, _SLICES_SPARK)
-            sums = pc.list_flatten(_add_up(slices.toArrow())["sums"]).to_numpy()
-        finally:
-            weights.release()
-        self.passes += 1
+        fold = _fold_dense(loss, self.width) if self.layout == "dense" else _fold_sparse(loss)
+        sums = self.sums(fold, ws, size * len(ws))
         totals, n, grad = sums[: len(ws)], int(sums[len(ws)]) if len(sums) else 0, sums[len(ws) + 1 :]
         if n == 0:
             raise ValueError("the training table has no rows")

@@ -196,17 +196,17 @@ def intercept_rows(examples: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(examples: DataFrame, target: str = "label") -> DataFrame:
-    """Lazy training rows ``(example_id, target, features)`` for ``target``; see :func:`training_table`."""
+def clean_rows(examples: DataFrame, target: str = "label", *more: str) -> DataFrame:
+    """Lazy training rows ``(example_id, target, features, ingested_at, *more)``; see :func:`training_table`."""
     if target not in TARGETS:
         raise ValueError(f"unknown target {target!r}; expected one of {', '.join(TARGETS)}")
     # Copies are equal, so filtering first keeps the same rows and shuffles fewer.
-    return _training_columns(distinct_examples(examples.where(rejection_reason(target).isNull())), target)
+    return _training_columns(distinct_examples(examples.where(rejection_reason(target).isNull())), target, *more)
 
 
-def _training_columns(rows: DataFrame, target: str) -> DataFrame:
+def _training_columns(rows: DataFrame, target: str, *more: str) -> DataFrame:
     return rows.select("example_id", F.col(target).cast("double").alias("target"),
-                       with_intercept(F.col("features")).alias("features"), "ingested_at")
+                       with_intercept(F.col("features")).alias("features"), "ingested_at", *more)
 
 
 def _fail_if_empty(rows: DataFrame, examples: DataFrame, target: str) -> int:
