@@ -117,7 +117,7 @@ def test_backtest_uses_only_what_was_known(spark, small):
 
 def test_auc_with_ties_and_a_missing_class(spark):
     rng = np.random.default_rng(1)
-    rows = [(g, float(rng.integers(0, 2)) if g else 1.0, float(rng.integers(0, 9))) for g in (0, 1, 2) for _ in range(300)]
+    rows = [(g, float(rng.integers(0, 2)) if g != 1 else 1.0, float(rng.integers(0, 9))) for g in (0, 1, 2) for _ in range(300)]
     got = {r["g"]: r["auc"] for r in exact_auc(spark.createDataFrame(
         [(g, y if g != 2 else float(i % 2), m) for i, (g, y, m) in enumerate(rows)], "g int, target double, margin double"), "g").collect()}
     held = np.array(rows)
@@ -213,7 +213,7 @@ def test_spend_workflow_is_optimal_in_both_units(spark, small):
 def test_trainer_keeps_sparse_rows_and_saved_objects(spark, tmp_path):
     a, y = logistic_points(400)
     rows = spark.createDataFrame([(float(b), [float(v) for v in x], Vectors.sparse(2, {0: x[0], 1: x[1]})) for x, b in zip(a, y)],
-                                 "label double, listed array<double>, sparse vector").withColumn("dense", array_to_vector("listed"))
+                                 ["label", "listed", "sparse"]).withColumn("dense", array_to_vector("listed"))
     trainer = ProximalTrainer(loss=MarginLoss(huber_rows), penalty=studies.HalfLasso([0.0, 1.0]), reg=0.1, tol=1e-9, maxIter=500, restart="composite")
     trainer.write().save(str(tmp_path / "trainer"))
     again = ProximalTrainer.load(str(tmp_path / "trainer"))
@@ -224,7 +224,7 @@ def test_trainer_keeps_sparse_rows_and_saved_objects(spark, tmp_path):
 
 
 def test_wide_sparse_vectors_are_scored_without_being_written_out(spark):
-    rows = spark.createDataFrame([(float(i % 3), Vectors.sparse(5000, {0: 1.0, 1 + i % 3: 1.0})) for i in range(60)], "label double, features vector")
+    rows = spark.createDataFrame([(float(i % 3), Vectors.sparse(5000, {0: 1.0, 1 + i % 3: 1.0})) for i in range(60)], ["label", "features"])
     model = ProximalTrainer(loss="multinomial", penalty="l2", reg=1e-3, tol=1e-5).fit(rows)
     assert model.transform(rows).where("prediction != label").count() == 0
 
