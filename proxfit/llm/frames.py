@@ -52,9 +52,11 @@ def packed(df: DataFrame, **columns: Column | str) -> DataFrame:
 def with_texts(source: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) of unlike ids, each once, with ``text_a`` and ``text_b`` from ``source`` (id, text).
 
-    Both ends of a pair meet the texts in one join. An id that repeats has its smallest text.
+    Both ends of a pair meet the texts in one join. An id that repeats has its smallest text. The
+    number of partitions is fixed, as comparing two texts takes far longer than their size suggests.
     """
+    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = pairs.withColumn("id", F.explode(F.array("a", "b"))).join(source, "id")
-    return found.groupBy("a", "b").agg(
+    return found.repartition(parts, "a", "b").groupBy("a", "b").agg(
         *[F.min(F.when(F.col("id") == F.col(end), F.col("text"))).alias(f"text_{end}") for end in ("a", "b")],
         *[F.first(c).alias(c) for c in pairs.columns if c not in ("a", "b")])

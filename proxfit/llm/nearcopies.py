@@ -18,15 +18,17 @@ from operator import ne
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import settle, with_texts
+from proxfit.llm.frames import settle, stored, with_texts
 from proxfit.llm.groups import components
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
+BLOCK = 1024  # texts of one sketch that are compared with as many others in one step
+MARK_BITS = 512
 
 
 def words(text: str) -> list[str]:
@@ -51,27 +53,69 @@ def shingles(hashes: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     return out
 
 
-def order_sketch(found: np.ndarray, sketches: int, kept: int) -> np.ndarray:
-    """The sketch of a document's shingles for each hash function, as one number each."""
+def numbered(found: np.ndarray) -> np.ndarray:
+    """``found`` with repeats told apart by their occurrence number; the first occurrence keeps its hash."""
     by = np.argsort(found, kind="stable")
     same = np.concatenate([[False], found[by][1:] == found[by][:-1]])
-    if same.any():  # number the occurrences of each shingle
-        at = np.arange(len(by))
-        occurrence = np.empty(len(by), np.uint64)
-        occurrence[by] = at - np.maximum.accumulate(np.where(same, 0, at))
-        found = found ^ occurrence * MIX  # the first occurrence keeps the shingle's hash
-    seeds = np.random.default_rng(5).integers(1, 1 << 63, sketches, dtype=np.uint64)[:, None] | np.uint64(1)
-    ranked = found * seeds
-    ranked = (ranked ^ ranked >> np.uint64(32)) * seeds
+    if not same.any():
+        return found
+    at = np.arange(len(by))
+    occurrence = np.empty(len(by), np.uint64)
+    occurrence[by] = at - np.maximum.accumulate(np.where(same, 0, at))
+    return found ^ occurrence * MIX
+
+
+def order_sketch(found: np.ndarray, sketches: int, kept: int) -> np.ndarray:
+    """The sketch of a document's shingles for each hash function, as one number each."""
+    found = numbered(found)
+    short = (found ^ found >> np.uint64(32)).astype(np.uint32)
+    seeds = np.random.default_rng(5).integers(1, 1 << 32, (2, sketches, 1), dtype=np.uint32) | np.uint32(1)
     kept = min(kept, len(found))
-    least = np.sort(np.argpartition(ranked, kept - 1, axis=1)[:, :kept], axis=1)
-    out = seeds[:, 0].copy()
+    least = np.empty((sketches, kept), np.int64)
+    step = max(1, (1 << 17) // len(found))  # hash functions at a time, so that the ranks stay in the cache
+    for i in range(0, sketches, step):
+        ranked = short * seeds[0, i : i + step]
+        ranked ^= ranked >> np.uint32(15)
+        ranked *= seeds[1, i : i + step]
+        for k in range(kept):
+            least[i : i + step, k] = lowest = ranked.argmin(1)
+            ranked[np.arange(len(ranked)), lowest] = np.iinfo(np.uint32).max
+    least.sort(axis=1)
+    out = np.arange(1, sketches + 1, dtype=np.uint64) * MIX
     for i in range(kept):
         out = (out ^ found[least[:, i]]) * MIX
         out ^= out >> np.uint64(31)
     return out.view(np.int64)
 
 
+def levels(size: int, similarity: float) -> range:
+    """The length classes in which a text of ``size`` words meets all that can be near and are not shorter."""
+    return range(size.bit_length(), int(size / similarity + 1e-9).bit_length() + 1)
+
+
+def halvings(level: np.ndarray | int) -> np.ndarray:
+    """How often the words of a length class are halved for their mark, which leaves at most 256."""
+    return np.maximum(level - 8, 0)
+
+
+def mark(named: np.ndarray, level: int) -> bytes:
+    """Which of the 512 bins hold an odd number of the text's ``named`` words; long texts use a share of them."""
+    mixed = (named ^ named >> np.uint64(29)) * MIX
+    mixed = mixed[mixed >> np.uint64(9) & np.uint64((1 << int(halvings(level))) - 1) == 0] >> np.uint64(55)
+    return np.packbits(np.bincount(mixed.astype(np.int64), minlength=MARK_BITS) & 1).tobytes()
+
+
+def most_apart(sizes: np.ndarray, level: np.ndarray, similarity: float) -> np.ndarray:
+    """The most bits by which the marks of two near texts differ; ``sizes`` are those of the longer ones.
+
+    An edit changes two bits at most. Where only a share of the words is used, chance has a part in
+    it, and the bound is four standard deviations above what the largest number of edits gives.
+    """
+    share = 0.5 ** halvings(level)
+    bits = 2 * np.floor((1 - similarity) * sizes + 1e-9) * share
+    return bits + np.where(share < 1, 2 * np.sqrt(bits), 0)
+
+
 def edit_distance(a: list[str], b: list[str], limit: int) -> int:
     """The number of words to insert, delete or replace to turn ``a`` into ``b``; ``limit + 1`` if more.
 
@@ -115,21 +159,25 @@ def shifted_once(a: list[str], b: list[str]) -> int:
     return longer + int((before + after[-1] - after).min())
 
 
-def sketch_table(docs: DataFrame, sketches: int, kept: int) -> DataFrame:
-    """(id, print, size, keys) of ``docs`` (id, text): a hash of the word sequence, its length and its sketches."""
+def sketch_table(docs: DataFrame, sketches: int, kept: int, similarity: float) -> DataFrame:
+    """(id, print, size, keys, marks) of ``docs`` (id, text): a hash of the word sequence, its length, sketches and marks."""
+    marks_type = pa.list_(pa.struct([("level", pa.int32()), ("bits", pa.binary())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, sizes, keys = [], [], []
+            prints, sizes, keys, marks = [], [], [], []
             for text in batch.column("text"):
                 hashes = word_hashes(text.as_py())
                 prints.append(xxhash.xxh3_128_digest(hashes.tobytes()))
                 sizes.append(len(hashes))
                 keys.append(order_sketch(shingles(hashes), sketches, kept) if len(hashes) else [])
+                named = numbered(hashes) if len(hashes) else hashes
+                marks.append([{"level": i, "bits": mark(named, i)} for i in levels(len(hashes), similarity)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["id", "print", "size", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(marks, marks_type)], names=["id", "print", "size", "keys", "marks"])
 
-    return docs.mapInArrow(run, "id bigint, print binary, size bigint, keys array<bigint>")
+    return docs.mapInArrow(run, "id bigint, print binary, size bigint, keys array<bigint>, marks array<struct<level: int, bits: binary>>")
 
 
 def align(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -148,14 +196,103 @@ def align(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint, near boolean")
 
 
-def _pivots(waiting: DataFrame, count: int) -> DataFrame:
-    """(key, pivots): up to ``count`` texts (id, size, part) of each bucket whose texts are not all in one part."""
-    # Linked texts come first, as an original is near copies that are not near each other. The order
-    # differs between four parts of the buckets, so a text meets several pivots in a round.
-    order = lambda i: F.struct((~F.col("linked")).alias("u"), F.xxhash64("id", F.pmod("key", F.lit(4)), F.lit(i)).alias("h"), "id", "size", "part")
-    least = waiting.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), *[F.min(order(i)).alias(f"p{i}") for i in range(count)])
-    return least.where("low < high").select("key", F.array_distinct(F.array(*[
-        F.struct(f"p{i}.id", f"p{i}.size", f"p{i}.part") for i in range(count)])).alias("pivots"))
+def meeting_texts(texts: DataFrame) -> DataFrame:
+    """(cell, inner, block, id, size, level, bits): the ``texts`` (id, size, keys, marks) that share a sketch and a length class.
+
+    The texts of a sketch are dealt into blocks. A cell holds one block (``inner``) or two, so any
+    two texts of a sketch meet in one cell, and no cell is larger than two blocks.
+    """
+    keyed = texts.select("id", F.explode("marks.level").alias("level"), F.array_distinct("keys").alias("keys"))
+    keyed = keyed.select("id", "level", F.explode("keys").alias("key"))
+    same = Window.partitionBy("key", "level")
+    held = keyed.withColumns({"place": F.row_number().over(same.orderBy("id")), "n": F.count(F.lit(1)).over(same)}).where("n > 1")
+    held = held.withColumn("block", F.expr(f"int((place - 1) div {BLOCK})"))
+    held = held.withColumn("other", F.explode(F.expr(f"sequence(0, int((n - 1) div {BLOCK}))")))
+    cells = held.select("id", "level", "block", (F.col("block") == F.col("other")).alias("inner"), F.xxhash64(
+        "key", "level", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+    marks = texts.select("id", "size", F.explode("marks").alias("m")).select("id", "size", "m.*")
+    return cells.join(marks, ["id", "level"])
+
+
+def alike(cell: np.ndarray, part: np.ndarray, bits: np.ndarray, bound: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one ``cell`` (sorted), among them all of unlike ``part`` whose ``bits`` differ by no more than ``bound``."""
+    starts = np.nonzero(np.diff(cell, prepend=cell[0] - 1))[0]
+    ends = np.append(starts[1:], len(cell))
+    small = ends - starts <= 32
+    end = np.repeat(np.where(small, ends, 0), ends - starts)
+    left, step = np.arange(len(cell)), 1
+    while len(left := left[left + step < end[left]]):  # every row with the one ``step`` places on
+        yield left, left + step
+        step += 1
+    for lo, hi in zip(starts[~small], ends[~small]):
+        own = part[lo:hi]
+        if (own == own[0]).all():
+            continue
+        signs = np.unpackbits(bits[lo:hi].view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+        i, j = np.nonzero((signs @ signs.T >= signs.shape[1] - 2 * bound[lo:hi].max()) & (own[:, None] != own))
+        yield lo + i[i < j], lo + j[i < j]
+
+
+def closest_pairs(met: DataFrame, most: int, similarity: float) -> DataFrame:
+    """(cell, a, b, apart): for each text of a cell the ``most`` closest ones of another ``part`` that can be near.
+
+    A cell in which a text has more of them also has a row without ``a`` and ``b``. Where ``most`` is
+    0, each text is only compared with the first one of its cell.
+    """
+    def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            cell = batch.column("cell").to_numpy()
+            cut = int(np.argmax(cell == cell[-1]))
+            if cut or held and held[0].column("cell")[0].as_py() != cell[0]:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cells(batches):
+            cell, ids, part, block, size, level = (table.column(c).to_numpy() for c in ("cell", "id", "part", "block", "size", "level"))
+            inner = table.column("inner").to_numpy()
+            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
+            found = []
+            every = np.arange(len(cell))
+            pairs = alike(cell, part, bits, most_apart(size, level, similarity)) if most else [(np.searchsorted(cell, cell), every)]
+            for i, j in pairs:
+                ok = (part[i] != part[j]) & (inner[i] | (block[i] != block[j]))
+                i, j = i[ok], j[ok]
+                longer, shorter = np.maximum(size[i], size[j]), np.minimum(size[i], size[j])
+                apart = np.bitwise_count(bits[i] ^ bits[j]).sum(1, dtype=np.int64)
+                near = (apart <= most_apart(longer, level[i], similarity)) & (shorter >= similarity * longer - 1e-9)
+                found.append((i[near], j[near], apart[near]))
+            if not found:
+                continue
+            x, y, apart = map(np.concatenate, zip(*found))
+            x, y, apart = np.concatenate([x, y]), np.concatenate([y, x]), np.concatenate([apart, apart])
+            order = np.lexsort((ids[y], apart, x))
+            x, y, apart = x[order], y[order], apart[order]
+            near = (np.arange(len(x)) - np.searchsorted(x, x) < most) | (most == 0)
+            more = np.unique(cell[x[~near]])
+            x, y, none = x[near], y[near], [None] * len(more)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([cell[x], more])), *[pa.chunked_array([pa.array(c), pa.array(none, pa.int64())]).combine_chunks()
+                for c in (np.maximum(ids[x], ids[y]), np.minimum(ids[x], ids[y]), apart[near])]], names=["cell", "a", "b", "apart"])
+
+    cells = met.repartition("cell").sortWithinPartitions("cell", "id")
+    return cells.mapInArrow(run, "cell bigint, a bigint, b bigint, apart bigint")
+
+
+def _with_parts(df: DataFrame, joined: DataFrame | None, **ends: str) -> DataFrame:
+    """``df`` with the component of the id in each column of ``ends``; an id without links is its own."""
+    for name, end in ends.items():
+        if joined is None:
+            df = df.withColumn(name, F.col(end))
+        else:
+            df = df.join(joined.select(F.col("id").alias(end), F.col("component").alias(name)), end, "left").withColumn(name, F.coalesce(name, end))
+    return df
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
@@ -170,41 +307,48 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     and ``kept``, texts of 400 words with 19 % of them replaced in scattered places share a sketch in
     more than 95 of 100 cases, and those with fewer edits more often.
 
-    Documents with equal words are one text from the start. In each bucket of equal sketches the
-    texts are aligned with a few of them, the pivots, and each round takes new pivots, up to four
-    times as many. A bucket is done when links join all its texts or each has been a pivot, so any two
-    texts in it are compared unless links already join them.
+    Documents with equal words are one text from the start. The texts that share a sketch are first
+    aligned with one of them, which joins large groups. Then each is aligned with the closest others
+    by their marks that no links join to it yet, until every pair that can be near is joined or was
+    aligned.
 
     Rows without an id are left out. Rows that repeat an id are one document, by their first text.
     Null and empty texts, and those without a word, are copies of each other.
     """
     source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
     source = source.where(F.col("id").isNotNull())
-    sketched = settle(sketch_table(source, sketches, kept))
-    first = settle(sketched.groupBy("print").agg(F.min("id").alias("text_id")))
-    member = settle(sketched.select("id", "print").join(first, ["print"]).groupBy("id").agg(F.min("text_id").alias("text_id")))
-    own = member.where(F.col("id") == F.col("text_id")).select("id")
-    waiting = settle(sketched.join(own, "id", "left_semi").select("id", "size", F.col("id").alias("part"), F.lit(False).alias("linked"), F.explode(F.array_distinct("keys")).alias("key")))
-    joined, tried, pivots = None, None, 1
+    sketched = stored(sketch_table(source, sketches, kept, similarity))
+    first = sketched.groupBy("print").agg(F.min("id").alias("text_id"))
+    member = stored(sketched.select("id", "print").join(first, ["print"]).groupBy("id").agg(F.min("text_id").alias("text_id")))
+    own = stored(member.where(F.col("id") == F.col("text_id")).select("id"))
+    met = stored(meeting_texts(sketched.join(own, "id", "left_semi")))
+    joined, tried, most, waiting = None, None, 0, met
     while True:
-        found = settle(_pivots(waiting, pivots))
-        if found.isEmpty():
+        found = stored(closest_pairs(_with_parts(waiting, joined, part="id"), most, similarity))
+        pairs = found.where("a is not null").groupBy("a", "b").agg(F.min("apart").alias("apart"))
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        turns = 16 if most else 1
+        while True:
+            # Each part is aligned with the closest others first, as links may then join the rest.
+            parted = _with_parts(pairs.select("a", "b", "apart"), joined, part_a="a", part_b="b").where("part_a != part_b")
+            pairs = stored(parted.withColumn("turn", F.row_number().over(Window.partitionBy("part_a").orderBy("apart", "b", "a"))))
+            if pairs.isEmpty():
+                break
+            now = stored(pairs.where(F.col("turn") <= turns).select("a", "b"))
+            tried = now if tried is None else tried.unionByName(now)
+            links = align(with_texts(source, now), similarity).where("near").select("a", "b")
+            if joined is not None:
+                links = links.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b")))
+            joined = stored(components(links))
+            pairs, turns = pairs.where(F.col("turn") > turns), 16 * turns
+        if most == 0:  # what is left after the large groups are joined
+            most = 2
+            continue
+        more = stored(found.where("a is null").select("cell").distinct())
+        if more.isEmpty():
             break
-        met = settle(waiting.join(found, ["key"]))
-        # Texts whose lengths differ too much cannot be near.
-        pairs = met.select("id", "size", "part", F.explode("pivots").alias("p")).where(
-            (F.col("part") != F.col("p.part")) & (F.least("size", "p.size") >= similarity * F.greatest("size", "p.size")))
-        pairs = pairs.select(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b")).distinct()
-        pairs = settle(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = align(with_texts(source, pairs), similarity).where("near").select("a", "b")
-        if joined is not None:
-            links = links.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b")))
-        joined = settle(components(links))
-        left = met.where(~F.array_contains("pivots.id", F.col("id"))).select("key", "id", "size")
-        waiting = settle(left.join(joined, ["id"], "left").select(
-            "key", "id", "size", F.coalesce("component", "id").alias("part"), F.col("component").isNotNull().alias("linked")))
-        pivots = min(4 * pivots, 64)
+        waiting, most = met.join(more, "cell", "left_semi"), 8 * most
     grouped = member.withColumn("group_id", F.col("text_id"))
     if joined is not None:
         grouped = member.join(joined.withColumnRenamed("id", "text_id"), ["text_id"], "left").withColumn("group_id", F.coalesce("component", "text_id"))
