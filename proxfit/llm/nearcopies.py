@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxfit.llm.frames import settle, stored, with_texts
+from proxfit.llm.chunks import worker_value
+from proxfit.llm.frames import stored, with_texts
 from proxfit.llm.groups import components
 
 WORD = re.compile(r"\w+")
@@ -69,10 +70,11 @@ def order_sketch(found: np.ndarray, sketches: int, kept: int) -> np.ndarray:
     """The sketch of a document's shingles for each hash function, as one number each."""
     found = numbered(found)
     short = (found ^ found >> np.uint64(32)).astype(np.uint32)
-    seeds = np.random.default_rng(5).integers(1, 1 << 32, (2, sketches, 1), dtype=np.uint32) | np.uint32(1)
+    seeds = worker_value(f"sketch seeds {sketches}", lambda: np.random.default_rng(5).integers(
+        1, 1 << 32, (2, sketches, 1), dtype=np.uint32) | np.uint32(1))
     kept = min(kept, len(found))
     least = np.empty((sketches, kept), np.int64)
-    step = max(1, (1 << 17) // len(found))  # hash functions at a time, so that the ranks stay in the cache
+    step = max(1, (1 << 14) // len(found))  # hash functions at a time, so that the ranks stay in the cache
     for i in range(0, sketches, step):
         ranked = short * seeds[0, i : i + step]
         ranked ^= ranked >> np.uint32(15)

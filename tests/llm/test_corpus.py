@@ -157,6 +157,36 @@ def test_copies_share_a_sketch_up_to_the_edit_limit(share):
     assert met >= 95
 
 
+@pytest.mark.parametrize("words", [40, 200, 300, 3000])
+def test_marks_of_near_texts_stay_within_the_bound(words):
+    for share in (0.05, 0.2):
+        for _ in range(100):
+            base = list(RNG.choice(WORDS[:500], words))
+            edited = base.copy()
+            for i in RNG.choice(words, int(words * share), replace=False):
+                edited[i] = str(RNG.integers(1 << 40))
+            level = nearcopies.levels(words, 0.8)[-1]
+            a, b = (np.frombuffer(nearcopies.mark(nearcopies.numbered(nearcopies.word_hashes(" ".join(x))), level), np.uint64) for x in (base, edited))
+            assert np.bitwise_count(a ^ b).sum() <= nearcopies.most_apart(np.array([words]), np.array([level]), 0.8)[0]
+
+
+def test_texts_of_a_sketch_meet_across_blocks(spark, monkeypatch):
+    """The closest pairs are those of a brute-force comparison, also where a sketch has more texts than a block."""
+    monkeypatch.setattr(nearcopies, "BLOCK", 40)
+    base = prose(120)
+    held = [base[:40] + prose(80) for _ in range(130)]  # one common opening, no copies
+    near = {(i + 60, i) for i in range(0, 50, 5)}
+    for a, b in near:
+        held[a] = held[b][:100] + prose(20)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(held)], "id long, text string")
+    met = nearcopies.meeting_texts(nearcopies.sketch_table(docs, 128, 2, 0.8)).selectExpr("*", "id AS part")
+    got = {(r["a"], r["b"]) for r in nearcopies.closest_pairs(met, 1000, 0.8).collect()}
+    assert near <= got and all(a > b for a, b in got)
+    docs = docs.selectExpr("id AS doc_id", "text", "1 AS part", "'x' AS keys")  # names that the operator uses itself
+    groups = {r["doc_id"]: r["group_id"] for r in nearcopies.near_copies(docs).collect()}
+    assert groups == {i: i for i in range(130)} | dict(near)
+
+
 def test_copies_of_one_original_are_one_group(spark):
     base = prose(300)
     held = [[w if RNG.random() > 0.12 else str(RNG.integers(1 << 40)) for w in base] for _ in range(40)]
