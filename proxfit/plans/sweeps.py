@@ -5,6 +5,8 @@ Every fit of a series scans the same stored rows, so the table is built and stor
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from proxfit.functions.losses import Loss
@@ -19,18 +21,20 @@ def regularization_path(
     regs,
     penalty: Penalty | None = None,
     initial_weights=None,
+    method: Callable[..., FitResult] = fit,
     **options,
 ) -> list[tuple[float, FitResult]]:
     """Fit for each penalty strength in order, each warm-started from the previous result.
 
     Ordering the strengths from large to small keeps every start close to its solution, which
-    is what makes a path cheaper than independent fits.
+    is what makes a path cheaper than independent fits. ``method`` fits one model and takes the
+    ``options``; with :func:`~proxfit.plans.newton.fit_newton` a fit takes a few scans.
     """
     penalty = penalty or L1()
     start = initial_weights
     out = []
     for reg in regs:
-        result = fit(data, loss, penalty, reg=float(reg), initial_weights=start, **options)
+        result = method(data, loss, penalty, reg=float(reg), initial_weights=start, **options)
         out.append((float(reg), result))
         start = result.weights
     return out

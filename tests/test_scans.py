@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from helpers import dense_frame, regression_points
-from proxfit import L1, L2, Logistic, Pass, studies
+from proxfit import L1, L2, Logistic, Pass, jobs, studies
 from proxfit.plans.quasi import fit_smooth
 
 
@@ -18,6 +18,7 @@ def scans(monkeypatch):
 
 @pytest.mark.parametrize("job, most", [
     (studies.fit_feed_choice, 80),
+    (jobs.regularization_path, 50),
 ])
 def test_a_minimum_is_found_in_few_scans(spark, small, scans, job, most):
     job(spark, small)
