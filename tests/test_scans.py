@@ -1,10 +1,14 @@
 """How often fits read their rows, and that fewer scans lead to the same minimum."""
 
+import threading
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from helpers import dense_frame, regression_points
 from proxfit import L1, L2, Logistic, Pass, jobs, studies
+from proxfit.plans import batch
 from proxfit.plans.quasi import fit_smooth
 
 
@@ -33,3 +37,17 @@ def test_quasi_newton_weights_meet_the_optimality_condition(spark):
     assert r.stop_reason == "converged" and np.linalg.norm(gradient) <= 1e-9
     with pytest.raises(ValueError, match="smooth loss and a ridge"):
         fit_smooth(data, Logistic(), L1(), 0.1)
+
+
+def test_settings_are_trained_at_the_same_time(spark, small, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def run(*args):
+        both.wait()
+        return SimpleNamespace(result=SimpleNamespace(write=lambda *a: None, n_rows=1, iterations=1, objective=0.0, stop_reason="met"))
+
+    checked = [c for c in batch.load_settings(jobs.Tables(spark, small).fit_settings(), jobs.Tables(spark, small).start_weights())
+               if c[0].setting_id in ("ridge_t2", "line_search")]
+    monkeypatch.setattr(batch, "load_settings", lambda *tables: checked)
+    monkeypatch.setattr(batch, "run_on_rows", run)
+    assert {r["stop_reason"] for r in jobs.batch_fit_settings(spark, small).collect()} == {"met"}
