@@ -23,6 +23,7 @@ def scans(monkeypatch):
 @pytest.mark.parametrize("job, most", [
     (studies.fit_feed_choice, 80),
     (jobs.regularization_path, 50),
+    (jobs.fit_sparse_features, 80),
 ])
 def test_a_minimum_is_found_in_few_scans(spark, small, scans, job, most):
     job(spark, small)
