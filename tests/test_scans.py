@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from helpers import dense_frame, regression_points
-from proxfit import L1, L2, Logistic, Pass, jobs, studies
+from proxfit import L1, L2, LeastSquares, Logistic, Pass, jobs, studies
 from proxfit.plans import batch
 from proxfit.plans.quasi import fit_smooth
 
@@ -24,6 +24,7 @@ def scans(monkeypatch):
     (studies.fit_feed_choice, 80),
     (jobs.regularization_path, 50),
     (jobs.fit_sparse_features, 80),
+    (jobs.fit_high_precision, 0),
 ])
 def test_a_minimum_is_found_in_few_scans(spark, small, scans, job, most):
     job(spark, small)
@@ -40,6 +41,17 @@ def test_quasi_newton_weights_meet_the_optimality_condition(spark):
         fit_smooth(data, Logistic(), L1(), 0.1)
 
 
+def test_condensed_rows_keep_small_squared_errors(spark):
+    A, _ = regression_points()
+    w = np.array([1e6, 2.0, -3.0, 0.5])
+    y = A @ w + 1e-3 * np.sin(np.arange(len(A)))
+    data = Pass(dense_frame(spark, A, y, 3), "dense", 4)
+    loss, gradient, n = data.evaluate(w, LeastSquares())
+    r = A @ w - y
+    assert n == len(A) and loss == pytest.approx(r @ r / 2 / n, rel=1e-5)
+    assert np.allclose(gradient, A.T @ r / n, atol=1e-9)
+
+
 def test_settings_are_trained_at_the_same_time(spark, small, monkeypatch):
     both = threading.Barrier(2, timeout=60)
 
