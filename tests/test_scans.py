@@ -25,6 +25,7 @@ def scans(monkeypatch):
     (jobs.regularization_path, 50),
     (jobs.fit_sparse_features, 80),
     (jobs.fit_high_precision, 0),
+    (jobs.fit_custom_loss, 60),
 ])
 def test_a_minimum_is_found_in_few_scans(spark, small, scans, job, most):
     job(spark, small)
