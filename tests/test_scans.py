@@ -26,6 +26,7 @@ def scans(monkeypatch):
     (jobs.fit_sparse_features, 80),
     (jobs.fit_high_precision, 0),
     (jobs.fit_custom_loss, 60),
+    (jobs.fit_multinomial, 50),
 ])
 def test_a_minimum_is_found_in_few_scans(spark, small, scans, job, most):
     job(spark, small)
