@@ -28,6 +28,7 @@ def scans(monkeypatch):
     (jobs.fit_custom_loss, 60),
     (jobs.fit_multinomial, 50),
     (jobs.fit_custom_penalty, 0),
+    (jobs.fit_least_squares, 0),
 ])
 def test_a_minimum_is_found_in_few_scans(spark, small, scans, job, most):
     job(spark, small)
