@@ -365,3 +365,12 @@ def test_language_stage_drops_what_the_network_cannot_tell(spark, small):
     assert len([i for i in got if i < 200]) >= 195 and len([i for i in got if i >= 1000]) <= 2
     unlabelled = docs.where("doc_id >= 1000").selectExpr("doc_id", "text", "cast(null as string) lang")
     assert corpus_pipeline.known_language(spark, unlabelled, small).count() == 20
+
+
+def test_documents_whose_passages_are_known_leave_the_search(spark, monkeypatch):
+    searched, partners = [], passages._partners
+    monkeypatch.setattr(passages, "_partners", lambda held, count: searched.append(held.count()) or partners(held, count))
+    shared = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(i, shared) for i in range(1, 5)], "doc_id long, text string")
+    assert {r.doc_id for r in passages.repeated_passages(docs).collect()} == {2, 3, 4}
+    assert searched[0] > 0 and searched[1:] == [0]
