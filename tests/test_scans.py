@@ -10,6 +10,7 @@ from helpers import dense_frame, regression_points
 from proxfit import L1, L2, LeastSquares, Logistic, Pass, jobs, studies
 from proxfit.plans import batch
 from proxfit.plans.quasi import fit_smooth
+from proxfit.sources import examples
 
 
 @pytest.fixture
@@ -67,3 +68,9 @@ def test_settings_are_trained_at_the_same_time(spark, small, monkeypatch):
     monkeypatch.setattr(batch, "load_settings", lambda *tables: checked)
     monkeypatch.setattr(batch, "run_on_rows", run)
     assert {r["stop_reason"] for r in jobs.batch_fit_settings(spark, small).collect()} == {"met"}
+
+
+def test_copies_of_training_rows_are_found_by_hashing(spark, small):
+    rows = examples.clean_rows(jobs.Tables(spark, small).examples(), "amount").select("target", "features")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
