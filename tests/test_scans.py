@@ -70,6 +70,14 @@ def test_settings_are_trained_at_the_same_time(spark, small, monkeypatch):
     assert {r["stop_reason"] for r in jobs.batch_fit_settings(spark, small).collect()} == {"met"}
 
 
+def test_rows_that_are_read_once_are_not_stored(spark, small, monkeypatch):
+    kept = []
+    monkeypatch.setattr(examples, "stable_copy", lambda rows: kept.append(1) or rows)
+    jobs.fit_least_squares(spark, small)
+    jobs.fit_custom_penalty(spark, small)
+    assert not kept
+
+
 def test_copies_of_training_rows_are_found_by_hashing(spark, small):
     rows = examples.clean_rows(jobs.Tables(spark, small).examples(), "amount").select("target", "features")
     plan = rows._jdf.queryExecution().executedPlan().toString()
