@@ -373,4 +373,13 @@ def test_documents_whose_passages_are_known_leave_the_search(spark, monkeypatch)
     shared = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame([(i, shared) for i in range(1, 5)], "doc_id long, text string")
     assert {r.doc_id for r in passages.repeated_passages(docs).collect()} == {2, 3, 4}
-    assert searched[0] > 0 and searched[1:] == [0]
+    assert searched == [0]
+
+
+def test_passages_of_the_first_holder_need_no_table_of_pairs(spark, monkeypatch):
+    searched, partners = [], passages._partners
+    monkeypatch.setattr(passages, "_partners", lambda held, count: searched.append(held.count()) or partners(held, count))
+    shared = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(i, f"{shared} {' '.join(f'own{i}x{j}' for j in range(60))}") for i in range(1, 6)], "doc_id long, text string")
+    assert {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(docs).collect()} == {(i, 1) for i in range(2, 6)}
+    assert searched == [0]
