@@ -170,3 +170,10 @@ def test_known_chunks_take_little_memory_and_keep_their_ids():
     finally:
         tracemalloc.stop()
     assert held < 40 * (len(encoder.young.known) + len(encoder.old.known))
+
+
+def test_aligned_tokens_are_counted_in_small_runs():
+    batch = pa.RecordBatch.from_pydict({"stream": [np.zeros(100_000, "<u4").tobytes()] * 10})
+    runs = list(alignment._runs(iter([batch])))
+    assert sum(len(rows) for rows, _, _ in runs) == 10
+    assert max(len(stream) for _, stream, _ in runs) <= 300_000
