@@ -187,6 +187,20 @@ def test_texts_of_a_sketch_meet_across_blocks(spark, monkeypatch):
     assert groups == {i: i for i in range(130)} | dict(near)
 
 
+@pytest.mark.parametrize("block", [25, 256])
+def test_links_of_a_crowded_group_equal_brute_force(spark, monkeypatch, block):
+    """Near texts are connected by few links, not by all pairs, also where a group has more texts than a block."""
+    monkeypatch.setattr(nearcopies, "TEXTS", block)
+    base = prose(120)
+    held = [base[:70] + prose(50) for _ in range(60)] + [[w if RNG.random() > 0.03 else "new" for w in base] for _ in range(60)]
+    source = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(held)], "id long, text string")
+    links = [tuple(r) for r in nearcopies.near_links(nearcopies.gathered(source, source.selectExpr("id", "0L AS component")), 0.8).collect()]
+    assert all(nearcopies.edit_distance(held[a], held[b], 24) <= 24 for a, b in links)
+    near = np.array([(i, j) for i in range(120) for j in range(i) if nearcopies.edit_distance(held[i], held[j], 24) <= 24]).T
+    want, got = (nearcopies.connected(*ends, 120) for ends in (near, np.array(links).T))
+    assert np.array_equal(want, got) and len(links) < (120 if block > 120 else len(near[0]))
+
+
 def test_copies_of_one_original_are_one_group(spark):
     base = prose(300)
     held = [[w if RNG.random() > 0.12 else str(RNG.integers(1 << 40)) for w in base] for _ in range(40)]
