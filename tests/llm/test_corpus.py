@@ -201,6 +201,26 @@ def test_links_of_a_crowded_group_equal_brute_force(spark, monkeypatch, block):
     assert np.array_equal(want, got) and len(links) < (120 if block > 120 else len(near[0]))
 
 
+def test_texts_of_unlike_length_are_ruled_out_by_their_marks(spark):
+    """Marks allow texts that are too many edits apart; with the lengths they rule those out, and never a near text."""
+    base = prose(120)
+    insert = lambda n: [w for i, x in enumerate(base) for w in [x, *[str(RNG.integers(1 << 40)) for _ in range(n * (i + 1) // 120 - n * i // 120)]]]
+    held = [insert(n) for n in (0, 5, 12, 20, 26, 29, 29, 32, 40, 55)] + [[], ["one"], ["one", "two"]]
+    size, level = np.array([len(t) for t in held]), 7
+    marks = [nearcopies.mark(nearcopies.numbered(nearcopies.word_hashes(" ".join(t))), level, nearcopies.FINE) for t in held]
+    apart = nearcopies.bits_apart(np.frombuffer(b"".join(marks), np.uint64).reshape(len(held), -1))
+    fewest = nearcopies.fewest_edits(size[:, None], size, apart)
+    edits = np.array([[nearcopies.edit_distance(a, b, 200) for b in held] for a in held])
+    limit = (0.2 * np.maximum(size[:, None], size) + 1e-9).astype(int)
+    assert (fewest <= edits).all()
+    allowed = nearcopies.can_be_near(size[:, None], size, apart, level, 0.8, nearcopies.FINE)
+    assert (allowed & (edits > limit) & (fewest > limit)).any()
+    source = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(held[:10])], "id long, text string")
+    links = nearcopies.near_links(nearcopies.gathered(source, source.selectExpr("id", "0L AS component")), 0.8).collect()
+    want, got = (nearcopies.connected(*ends, 10) for ends in (np.nonzero((edits <= limit)[:10, :10]), np.array([tuple(r) for r in links]).T))
+    assert np.array_equal(want, got)
+
+
 def test_copies_of_one_original_are_one_group(spark):
     base = prose(300)
     held = [[w if RNG.random() > 0.12 else str(RNG.integers(1 << 40)) for w in base] for _ in range(40)]
