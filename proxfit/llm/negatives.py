op11_hard_negatives: sort an anchor's scores once for all its windows

Symptom: mining hard negatives takes much Python time for its input.
Evidence: scoring the 0.02 GB of embeddings took 201 Python CPU seconds a GB. Of the 8 seconds the two scoring steps take on their own, 6 went into the second, which selected the highest scores anew for each of an anchor's five windows.
Fix: the second step sorts each row of scores once, and every window finds its ends in it. Equal scores are only told apart in rows that have more than are asked for.
Effect: at 0.6 GB of input CPU 178 -> 218 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4487 -> 1463 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 308 -> 78 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 167 -> 184 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -45,13 +45,35 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
                     np.int64).reshape(len(a), len(b))
 
 
+def _at_most(k: int, scores: np.ndarray, least: np.ndarray, most: np.ndarray | int) -> np.ndarray:
+    """Marks the scores of each row from ``least`` to ``most``; where over ``k`` are, as some equal ``least``, the lower columns of these."""
+    marked = (scores >= least) & (scores <= most)
+    counts = np.count_nonzero(marked, axis=1)
+    for row in np.nonzero(counts > k)[0]:
+        tied = np.nonzero(scores[row] == least[row])[0]
+        marked[row, tied[k - counts[row] :]] = False
+    return marked
+
+
 def first_of_each(scores: np.ndarray, k: int) -> np.ndarray:
     """Marks the ``k`` highest scores of each row that count, ties by the lower column."""
     k = min(k, scores.shape[1])
     least = np.partition(scores, scores.shape[1] - k, axis=1)[:, [scores.shape[1] - k]]
-    above, tied = scores > least, scores == least
-    tied &= np.cumsum(tied, axis=1) <= k - above.sum(1, keepdims=True)
-    return (above | tied) & (scores != NONE)
+    return _at_most(k, scores, np.maximum(least, NONE + 1), LONGS - 1)
+
+
+def first_in_windows(scores: np.ndarray, windows: list[list[tuple[int, int]]], k: int) -> np.ndarray:
+    """Marks the ``k`` highest scores in each of a row's ``windows`` (least, greatest), ties by the lower column.
+
+    Each row is sorted once, and the windows then find their ends in it.
+    """
+    ordered, found, rows = np.sort(scores, axis=1), np.zeros(scores.shape, bool), np.arange(len(scores))
+    for n in range(max(map(len, windows))):
+        least, most = np.array([own[n] if n < len(own) else (1, 0) for own in windows], np.int64).T
+        end = np.array([np.searchsorted(row, top, "right") for row, top in zip(ordered, most)])
+        least = np.maximum(least, ordered[rows, np.maximum(end - k, 0)])
+        found |= _at_most(k, scores, least[:, None], most[:, None])
+    return found
 
 
 def _bounds(score: int, low: int, high: int) -> tuple[int, int]:
@@ -124,12 +146,8 @@ def hard_negatives(vectors: DataFrame, asked: Column, positives: int = 5, negati
     waiting = settle(anchors.join(scores, anchors["id"] == scores["anchor"]).drop("anchor"))
 
     def in_window(part: pa.Table, scores: np.ndarray, same: np.ndarray) -> np.ndarray:
-        bounds = [[_bounds(s, low, high) for s in own] for own in part["scores"].to_pylist()]
-        found = np.zeros(scores.shape, bool)
-        for k in range(max(map(len, bounds))):
-            least, most = np.array([b[k] if k < len(b) else (1, 0) for b in bounds], np.int64).T[:, :, None]
-            found |= first_of_each(np.where(~same & (scores >= least) & (scores <= most), scores, NONE), negatives)
-        return found
+        windows = [[_bounds(s, low, high) for s in own] for own in part["scores"].to_pylist()]
+        return first_in_windows(np.where(same, NONE, scores), windows, negatives)
 
     events = opened.withColumn("kind", F.lit(0)).unionByName(
         _scored(waiting, rows, in_window, scale).withColumn("kind", F.lit(1)))

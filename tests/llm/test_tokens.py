@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import proxfit
 from proxfit.llm import alignment, chunks, urls, wordpieces
 from proxfit.llm.chunks import library_encoder
-from proxfit.llm.negatives import hard_negatives
+from proxfit.llm.negatives import NONE, first_in_windows, first_of_each, hard_negatives
 
 PARTS = [*"abcXYZ .,12\n\t'", "  ", "word", "end.", "é", "ß", "İ.", "Σ", " ", "　", "▁", "﷐", "﷑", "\x1c", "য়.", "́", "東", "🙂",
          "<|endoftext|>", "</w>", "<s>"]
@@ -128,6 +128,24 @@ def test_fragments_join_in_any_order():
         assert alignment.whole(parts[0]).tolist() == whole.tolist()
 
 
+def test_first_scores_of_windows_equal_brute_force():
+    """Also with many equal scores, scores that do not count, windows without a score and rows with fewer windows."""
+    rng = np.random.default_rng(11)
+    for n, spread, k in ((1, 3, 4), (40, 3, 4), (40, 8, 1), (200, 500, 10)):
+        scores = np.where(rng.random((30, n)) < 0.2, NONE, rng.integers(-spread, spread, (30, n)))
+        scores[0], scores[1] = NONE, NONE + 1
+        windows = [[tuple(rng.integers(-spread, spread, 2).tolist()) for _ in range(rng.integers(1, 5))] for _ in scores]
+        windows[1] = [(NONE + 1, 2**63 - 1)]
+
+        def first(row, least, most):
+            return sorted((c for c in range(n) if row[c] != NONE and least <= row[c] <= most), key=lambda c: (-int(row[c]), c))[:k]
+
+        found, best = first_in_windows(scores, windows, k), first_of_each(scores, k)
+        for row, own, marked, top in zip(scores, windows, found, best):
+            assert set(np.nonzero(marked)[0].tolist()) == {c for window in own for c in first(row, *window)}
+            assert np.nonzero(top)[0].tolist() == sorted(first(row, NONE, 2**63 - 1))
+
+
 def test_hard_negatives_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = [(i, int(rng.integers(0, 3)), [float(x) for x in np.round(rng.normal(size=4), 1)]) for i in range(120)]
